@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction and exponent: 12, -3, 12.0, .5, 1e3.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 # White space trimmed from number text before parsing.
 _BLANKS = " \t\n\r\f\u000b"
 
@@ -20,21 +17,61 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def number_text(c: Column | str) -> Column:
+    """Number text with surrounding white space removed."""
+    return F.btrim(_col(c).cast("string"), F.lit(_BLANKS))
+
+
+def _is_decimal_number(text: Column, value: Column) -> Column:
+    """Whether trimmed ``text`` (whose double cast is ``value``) is a plain decimal number.
+
+    The double cast also accepts ``NaN``, ``Infinity``, hexadecimal and a
+    trailing ``d``/``f`` type letter; requiring the last character to be a
+    digit or a point, and no ``x``, leaves exactly the decimal forms
+    (``12``, ``-3``, ``12.0``, ``.5``, ``1e3``) without a regular expression.
+    """
+    last = F.substring(text, -1, 1)
+    return value.isNotNull() & last.isin(*"0123456789.") & ~text.contains("x") & ~text.contains("X")
+
+
+def double_from_text(text: Column, value: Column) -> Column:
+    """Double from trimmed number text and its double cast (see :func:`parse_double`)."""
+    return F.when(_is_decimal_number(text, value), value)
+
+
+def long_from_text(text: Column, value: Column) -> Column:
+    """Long from trimmed number text and its double cast (see :func:`parse_long`).
+
+    Text of at most 15 characters has at most 15 significant digits, so its
+    double is exact enough to tell an integral value (``12.0``, ``1e3``)
+    from a fractional one and holds any such integer exactly. Longer text
+    goes through a wide decimal. The expression stays small because several
+    of these run side by side in one generated method.
+    """
+    short = F.when(value == F.floor(value), value.cast("long"))
+    exact = text.try_cast("decimal(38,18)")
+    wide = F.when(exact == F.floor(exact), exact.try_cast("long"))
+    return F.when(_is_decimal_number(text, value), F.when(F.length(text) <= 15, short).otherwise(wide))
+
+
 def parse_double(c: Column | str) -> Column:
-    """Text to double; blank, NaN, n/a or any other non-number text gives NULL."""
-    text = F.btrim(_col(c).cast("string"), F.lit(_BLANKS))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    """Text to double; blank, NaN, n/a or any other non-number text gives NULL.
+
+    For many columns prefer :func:`epipanel.operators.cleaning.coerce_numeric`,
+    which trims and casts each value once.
+    """
+    text = number_text(c)
+    return double_from_text(text, text.try_cast("double"))
 
 
 def parse_long(c: Column | str) -> Column:
     """Text to long; like :func:`parse_double`, and a nonzero fraction gives NULL.
 
-    The text goes through a wide decimal so that ``12.0`` and ``1e3`` are read
-    exactly, without the rounding a double would add to large counts.
+    So ``12.0`` gives 12, ``1e3`` gives 1000 and ``12.5`` gives NULL; values
+    outside the long range give NULL.
     """
-    text = F.btrim(_col(c).cast("string"), F.lit(_BLANKS))
-    exact = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,18)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("long"))
+    text = number_text(c)
+    return long_from_text(text, text.try_cast("double"))
 
 
 def round_half_away(c: Column | str, digits: int) -> Column:

@@ -69,18 +69,6 @@ def expand_weighted(weighted: DataFrame, weight: str = WEIGHT, chunk: int = _CHU
     return light.unionByName(heavy)
 
 
-def _field(name: str):
-    """``lambda r: r[name]`` with exactly one parameter (``transform`` passes an index to two)."""
-    return lambda r: r[name]
-
-
-def _mean_of(values: Column) -> Column:
-    """Mean of the non-NULL doubles of an array, summed oldest first (as a window ``avg`` does)."""
-    present = F.filter(values, lambda x: x.isNotNull())
-    total = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(present) > 0, total / F.size(present))
-
-
 def _window_spec(df: DataFrame, key: str, order: str) -> Window:
     # Remaining columns break ties between distinct rows of one day, so the
     # result does not depend on the order rows arrive in.
@@ -88,38 +76,68 @@ def _window_spec(df: DataFrame, key: str, order: str) -> Window:
     return Window.partitionBy(key).orderBy(order, *rest)
 
 
-def _trailing_mean_core(df: DataFrame, key: str, order: str, sources: dict[str, str], rows: int):
-    """Collapsed rows with the distinct per-copy trailing means as a ``_variants`` array."""
+def _value(c: Column, exact: int | None) -> Column:
+    return c.cast(f"decimal(24,{exact})") if exact is not None else c.cast("double")
+
+
+def _trailing_mean_core(
+    df: DataFrame, key: str, order: str, sources: dict[str, str], rows: int, exact: dict[str, int] | None = None
+):
+    """Collapsed rows with one row per distinct per-copy trailing mean (column ``_t``).
+
+    Only native window functions are used: a sliding ``avg`` gives the mean
+    wherever the frame holds no repeated row (the usual case); otherwise the
+    mean is rebuilt from the previous ``rows - 1`` distinct rows, fetched
+    with ``lag``, each standing for as many positions as it has copies.
+    Sources must not be NULL. Outputs named in ``exact`` are averaged as
+    decimals with that many places (exact for values stored to fewer
+    places), others as doubles.
+    """
+    exact = exact or {}
     collapsed = collapse_copies(df)
     w = _window_spec(collapsed, key, order)
+    frame = w.rowsBetween(-(rows - 1), 0)
     names = list(sources)
-    src = [sources[n] for n in names]
-    value_struct = F.struct(*[F.col(s).cast("double").alias(f"v{i}") for i, s in enumerate(src)])
-    prev = F.collect_list(F.struct(value_struct.alias("v"), F.col(_COPIES).alias("m"))).over(
-        w.rowsBetween(-(rows - 1), -1)
-    )
-    first_of_day = F.coalesce(F.lag(order).over(w) != F.col(order), F.lit(True))
-    framed = collapsed.withColumns({"_prev": prev, "_first_of_day": first_of_day, "_self": value_struct})
-    # The last rows - 1 positions before this run of copies, oldest first.
-    tail = F.flatten(F.transform(F.col("_prev"), lambda p: F.array_repeat(p["v"], F.least(p["m"], F.lit(rows - 1)).cast("int"))))
-    framed = framed.withColumn("_tail", F.slice(tail, F.greatest(F.size(tail) - (rows - 2), F.lit(1)), rows - 1))
-
-    def variant(t: Column) -> Column:
-        k = F.least(F.lit(rows - 1) - t, F.size("_tail"))
-        prior = F.slice(F.col("_tail"), F.size("_tail") - k + 1, k)
-        own = F.array_repeat(F.col("_self"), (t + 1).cast("int"))
-        window_rows = F.concat(prior, own)
-        means = [_mean_of(F.transform(window_rows, _field(f"v{i}"))).alias(n) for i, n in enumerate(names)]
-        weight = F.when(t < rows - 1, F.lit(1).cast("long")).otherwise(F.col(_COPIES) - (rows - 1))
-        return F.struct(t.alias("t"), weight.alias("w"), *means)
-
-    count = F.least(F.col(_COPIES), F.lit(rows)).cast("int")
-    framed = framed.withColumn("_variants", F.transform(F.sequence(F.lit(0), count - 1), variant))
-    return collapsed, framed.drop("_prev", "_tail", "_self"), names
+    back = range(1, rows)
+    cols = {"_plain": F.max(_COPIES).over(frame) == 1}
+    cols["_first_of_day"] = F.coalesce(F.lag(order).over(w) != F.col(order), F.lit(True))
+    for j in back:
+        cols[f"_m{j}"] = F.coalesce(F.lag(_COPIES, j).over(w), F.lit(0))
+    for i, n in enumerate(names):
+        value = _value(F.col(sources[n]), exact.get(n))
+        cols[f"_avg{i}"] = F.avg(value).over(frame)
+        for j in back:
+            cols[f"_l{i}_{j}"] = F.coalesce(F.lag(value, j).over(w), _value(F.lit(0), exact.get(n)))
+    framed = collapsed.withColumns(cols)
+    count = F.least(F.col(_COPIES), F.lit(rows))
+    framed = framed.withColumn("_t", F.explode(F.sequence(F.lit(0), count - 1)))
+    t = F.col("_t")
+    available = sum((F.col(f"_m{j}") for j in back), F.lit(0))
+    k = F.least(F.lit(rows - 1) - t, available)
+    means = {}
+    for i, n in enumerate(names):
+        prior = _value(F.lit(0), exact.get(n))
+        used_before = F.lit(0)
+        for j in back:
+            take = F.least(F.greatest(k - used_before, F.lit(0)), F.col(f"_m{j}"))
+            prior = prior + F.col(f"_l{i}_{j}") * take
+            used_before = used_before + F.col(f"_m{j}")
+        own = _value(F.col(sources[n]), exact.get(n))
+        rebuilt = (prior + (t + 1) * own) / (k + t + 1)
+        means[n] = F.when((t == 0) & F.col("_plain"), F.col(f"_avg{i}")).otherwise(rebuilt)
+    weight = F.when(t < rows - 1, F.lit(1).cast("long")).otherwise(F.col(_COPIES) - (rows - 1))
+    out = framed.withColumns({**means, WEIGHT: weight})
+    return collapsed, out, names
+
+
+def _run_mean(value: Column, rows: int, exact: int | None) -> Column:
+    """The mean a copy sees when its whole frame is copies of itself (as rebuilt above)."""
+    own = _value(value, exact)
+    return (_value(F.lit(0), exact) + F.lit(rows) * own) / F.lit(rows)
 
 
 def trailing_mean_weighted(
-    df: DataFrame, key: str, order: str, sources: dict[str, str], rows: int = 7
+    df: DataFrame, key: str, order: str, sources: dict[str, str], rows: int = 7, exact: dict[str, int] | None = None
 ) -> DataFrame:
     """Trailing means over ``rows`` rows, as weighted variants (for aggregation).
 
@@ -129,42 +147,33 @@ def trailing_mean_weighted(
     value), and stays hash-partitioned by ``key``, so a following
     ``groupBy(key)`` needs no shuffle.
     """
-    _, framed, names = _trailing_mean_core(df, key, order, sources, rows)
-    exploded = framed.withColumn("_v", F.explode("_variants"))
-    return exploded.select(
-        *df.columns,
-        *[F.col(f"_v.{n}").alias(n) for n in names],
-        F.col("_v.w").alias(WEIGHT),
-        (F.col("_first_of_day") & (F.col("_v.t") == 0)).alias(NEW_DAY),
+    _, framed, names = _trailing_mean_core(df, key, order, sources, rows, exact)
+    return framed.select(
+        *df.columns, *names, WEIGHT, (F.col("_first_of_day") & (F.col("_t") == 0)).alias(NEW_DAY),
     )
 
 
 def trailing_mean_rows(
-    df: DataFrame, key: str, order: str, sources: dict[str, str], rows: int = 7, chunk: int = _CHUNK
+    df: DataFrame, key: str, order: str, sources: dict[str, str], rows: int = 7, chunk: int = _CHUNK,
+    exact: dict[str, int] | None = None,
 ) -> DataFrame:
     """Trailing mean of each source over this row and up to ``rows - 1`` earlier rows.
 
     The frame counts rows, not days: gaps are not filled, and each copy of a
     repeated row takes its own place. One output row per input row, with the
-    input columns and one mean column per entry of ``sources``.
+    input columns and one mean column per entry of ``sources``. Sources
+    must not be NULL; outputs named in ``exact`` are decimal means (see
+    :func:`_trailing_mean_core`).
     """
-    collapsed, framed, names = _trailing_mean_core(df, key, order, sources, rows)
+    collapsed, framed, names = _trailing_mean_core(df, key, order, sources, rows, exact)
     heavy_bulk = F.col(_COPIES) - (rows - 1) > chunk
     # Light part: every variant except an unbounded run of pure copies.
-    light = framed.withColumn(
-        "_variants",
-        F.when(heavy_bulk, F.slice("_variants", 1, rows - 1)).otherwise(F.col("_variants")),
-    )
-    light = light.withColumn("_v", F.explode("_variants")).select(
-        *df.columns, *[F.col(f"_v.{n}").alias(n) for n in names], F.col("_v.w").alias(WEIGHT)
-    )
+    light = framed.filter(~(heavy_bulk & (F.col("_t") == rows - 1))).select(*df.columns, *names, WEIGHT)
     # Heavy part: the copies after the first rows - 1 of a very long run; each
     # one sees only copies of itself, so no window is needed to compute it.
-    src = [sources[n] for n in names]
-    own = F.array_repeat(F.struct(*[F.col(s).cast("double").alias(f"v{i}") for i, s in enumerate(src)]), rows)
     heavy = collapsed.filter(heavy_bulk).select(
         *df.columns,
-        *[_mean_of(F.transform(own, _field(f"v{i}"))).alias(n) for i, n in enumerate(names)],
+        *[_run_mean(F.col(sources[n]), rows, (exact or {}).get(n)).alias(n) for n in names],
         (F.col(_COPIES) - (rows - 1)).alias(WEIGHT),
     )
     return _expand_light(light, WEIGHT).unionByName(_expand_heavy(heavy, WEIGHT, chunk))

@@ -92,19 +92,25 @@ def non_negative_rule(column: str) -> Rule:
     return Rule(f"{column}_non_negative", F.coalesce(F.col(column) < 0, F.lit(False)))
 
 
-COUNTRY_LOAD_RULES = [
-    not_null_rule("location"),
-    not_null_rule("date"),
-    max_length_rule("location", 100),
-    max_length_rule("continent", 50),
-    non_negative_rule("new_cases"),
-    non_negative_rule("new_deaths"),
-]
-STATE_LOAD_RULES = [
-    not_null_rule("state"),
-    not_null_rule("date"),
-    max_length_rule("state", 5),
-]
+def country_load_rules() -> list[Rule]:
+    """Rules a country load must meet: keys present, name lengths, no negative daily counts."""
+    return [
+        not_null_rule("location"),
+        not_null_rule("date"),
+        max_length_rule("location", 100),
+        max_length_rule("continent", 50),
+        non_negative_rule("new_cases"),
+        non_negative_rule("new_deaths"),
+    ]
+
+
+def state_load_rules() -> list[Rule]:
+    """Rules a state load must meet: keys present, codes of at most five characters."""
+    return [
+        not_null_rule("state"),
+        not_null_rule("date"),
+        max_length_rule("state", 5),
+    ]
 
 _VIOLATION_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),

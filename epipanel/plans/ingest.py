@@ -16,15 +16,17 @@ from pyspark.sql import types as T
 
 from epipanel.functions.dates import parse_iso_date, parse_yyyymmdd
 from epipanel.functions.numeric import clip_below, exact_ratio
-from epipanel.operators.cleaning import conform_columns, drop_aggregate_rows
+from epipanel.operators.cleaning import coerce_numeric, conform_columns, drop_aggregate_rows
 from epipanel.operators.quality import (
-    COUNTRY_LOAD_RULES,
-    STATE_LOAD_RULES,
+    country_load_rules,
+    state_load_rules,
     LoadRefused,
     count_violations,
     load_profile,
 )
 from epipanel.sources.schemas import (
+    COUNTRY_DOUBLE_COLUMNS,
+    COUNTRY_LONG_COLUMNS,
     COUNTRY_TABLE,
     COUNTRY_TABLE_SCHEMA,
     STATE_FIELD_MAP,
@@ -36,10 +38,6 @@ from epipanel.sources.store import TableStore
 
 # The country table's columns as the feed holds them before parsing (all text).
 _COUNTRY_TEXT = T.StructType([T.StructField(f.name, T.StringType()) for f in COUNTRY_TABLE_SCHEMA.fields])
-# The country table's columns with the date still text.
-_COUNTRY_DATE_TEXT = T.StructType(
-    [T.StructField(f.name, T.StringType() if f.name == "date" else f.dataType) for f in COUNTRY_TABLE_SCHEMA.fields]
-)
 # The state table's columns with the date still the raw YYYYMMDD integer.
 STATE_CONFORMED_SCHEMA = T.StructType(
     [T.StructField(f.name, T.LongType() if f.name == "date" else f.dataType) for f in STATE_TABLE_SCHEMA.fields]
@@ -55,7 +53,7 @@ def country_feed_rows(feed: DataFrame) -> DataFrame:
     leniently and clips negative daily counts to 0. One row per kept row.
     """
     text = drop_aggregate_rows(conform_columns(feed, _COUNTRY_TEXT))
-    typed = conform_columns(text, _COUNTRY_DATE_TEXT, rename_country=False)
+    typed = coerce_numeric(text, COUNTRY_LONG_COLUMNS, COUNTRY_DOUBLE_COLUMNS)
     return typed.withColumns({
         "date": parse_iso_date("date"),
         "new_cases": clip_below("new_cases"),
@@ -100,12 +98,12 @@ def load_table(store: TableStore, name: str, rows: DataFrame, rules, entity: str
 
 def ingest_country_feed(feed: DataFrame, store: TableStore) -> LoadResult:
     """Land the country feed as the country table, replacing it only if the load is clean."""
-    return load_table(store, COUNTRY_TABLE, country_feed_rows(feed), COUNTRY_LOAD_RULES, "location")
+    return load_table(store, COUNTRY_TABLE, country_feed_rows(feed), country_load_rules(), "location")
 
 
 def ingest_state_feed(feed: DataFrame, store: TableStore) -> LoadResult:
     """Land tracker records as the state table, replacing it only if the load is clean."""
-    return load_table(store, STATE_TABLE, state_feed_rows(feed), STATE_LOAD_RULES, "state")
+    return load_table(store, STATE_TABLE, state_feed_rows(feed), state_load_rules(), "state")
 
 
 def reload_state_feed(deliveries: list[DataFrame], store: TableStore) -> tuple[DataFrame, list[dict]]:

@@ -42,7 +42,7 @@ from epipanel.sources.schemas import (
     STATE_TABLE,
     SUMMARY_TABLE,
 )
-from epipanel.sources.store import TableStore, new_run_folder
+from epipanel.sources.store import TableStore, new_run_folder, shared_folder
 from epipanel.streaming import ingest as streams
 
 COUNTRY_FEED = "epi_daily"
@@ -77,9 +77,19 @@ def _weighted(spark, folder):
     return M.country_daily_weighted(_stg(spark, folder))
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where several marts reuse one intermediate: it is computed once, and
+    a lost executor recomputes from the written copy, not from the feed.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _events_and_dim(spark, folder):
     weighted = _weighted(spark, folder)
-    return M.country_events(weighted), M.dim_country(weighted)
+    return _cut(M.country_events(weighted)), _cut(M.dim_country(weighted))
 
 
 def _summary(spark, folder):
@@ -379,14 +389,14 @@ def vulnerability_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vulnerability_validation(spark: SparkSession, folder: str) -> DataFrame:
-    dim = dim_country(spark, folder)
+    dim = _cut(dim_country(spark, folder))
     return M.vulnerability_validation(dim, M.vulnerability_index(dim))
 
 
 def pandemic_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     events, dim = _events_and_dim(spark, folder)
     return M.pandemic_scorecard(
-        dim, M.vulnerability_index(dim), M.wave_response_speed(events, dim),
+        dim, _cut(M.vulnerability_index(dim)), M.wave_response_speed(events, dim),
         M.early_warning_signals(events, dim), M.vaccination_impact(events),
     )
 
@@ -438,9 +448,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Country keys of the daily fact, vaccination impact and wave peaks missing from the dimension."""
-    weighted = _weighted(spark, folder)
-    events = M.country_events(weighted)
-    dim = M.dim_country(weighted)
+    events, dim = _events_and_dim(spark, folder)
     children = [
         ("country_daily_fact", M.country_daily_fact(country_daily_enriched(spark, folder))),
         ("vaccination_impact", M.vaccination_impact(events)),
@@ -470,8 +478,8 @@ def check_expression(spark: SparkSession, folder: str) -> DataFrame:
 
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Load-rule violation counts for the country feed and the revised tracker delivery."""
-    country = quality.violation_report(country_rows(spark, folder), COUNTRY_TABLE, quality.COUNTRY_LOAD_RULES)
-    state = quality.violation_report(state_rows(spark, folder, STATE_FEED_REVISED), STATE_TABLE, quality.STATE_LOAD_RULES)
+    country = quality.violation_report(country_rows(spark, folder), COUNTRY_TABLE, quality.country_load_rules())
+    state = quality.violation_report(state_rows(spark, folder, STATE_FEED_REVISED), STATE_TABLE, quality.state_load_rules())
     return country.unionByName(state)
 
 

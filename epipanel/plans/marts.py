@@ -88,8 +88,17 @@ def country_daily_fact(enriched: DataFrame) -> DataFrame:
     )
 
 
+# Places kept when per-million rates are averaged exactly (the feed gives 3).
+PER_MILLION_PLACES = 6
+
+
 def map_spread(stg: DataFrame, ordered: bool = True) -> DataFrame:
-    """Daily spread per country for the map: per-million rates (NULL as 0) and their 7-row mean (2 dp)."""
+    """Daily spread per country for the map: per-million rates (NULL as 0) and their 7-row mean.
+
+    The mean is taken in decimal arithmetic and rounded half away from zero
+    to 2 dp, so a mean that is exactly halfway rounds the same whatever the
+    summation order.
+    """
     filled = stg.select(
         "country_name", "continent", "report_date",
         F.coalesce("new_cases_per_million", F.lit(0.0)).alias("new_cases_per_million"),
@@ -97,11 +106,12 @@ def map_spread(stg: DataFrame, ordered: bool = True) -> DataFrame:
         "total_cases", "total_deaths", "population",
     )
     spread = trailing_mean_rows(
-        filled, "country_name", "report_date", {"new_cases_7d_avg_per_million": "new_cases_per_million"}
+        filled, "country_name", "report_date", {"new_cases_7d_avg_per_million": "new_cases_per_million"},
+        exact={"new_cases_7d_avg_per_million": PER_MILLION_PLACES},
     )
     out = spread.select(
         "country_name", "continent", "report_date", "new_cases_per_million", "new_deaths_per_million",
-        round_half_away("new_cases_7d_avg_per_million", 2).alias("new_cases_7d_avg_per_million"),
+        F.round("new_cases_7d_avg_per_million", 2).cast("double").alias("new_cases_7d_avg_per_million"),
         "total_cases", "total_deaths", "population",
     )
     return out.orderBy("report_date", "country_name") if ordered else out

@@ -194,7 +194,7 @@ def build_warehouse(raw: TableStore, marts: TableStore) -> tuple[DataFrame, Data
     weighted = trailing_mean_weighted(panel, "country_name", "report_date", {
         "new_cases_7d_avg": "new_cases", "new_deaths_7d_avg": "new_deaths",
         "new_cases_7d_avg_per_million": _SPREAD_SOURCE,
-    })
+    }, exact={"new_cases_7d_avg_per_million": M.PER_MILLION_PLACES})
     weighted = M.with_enrichment(weighted)
     marts.publish("int_country_daily", weighted)
     weighted = marts.read("int_country_daily")
@@ -206,7 +206,7 @@ def build_warehouse(raw: TableStore, marts: TableStore) -> tuple[DataFrame, Data
         "country_name", "continent", "report_date",
         F.col(_SPREAD_SOURCE).alias("new_cases_per_million"),
         F.coalesce("new_deaths_per_million", F.lit(0.0)).alias("new_deaths_per_million"),
-        round_half_away("new_cases_7d_avg_per_million", 2).alias("new_cases_7d_avg_per_million"),
+        F.round("new_cases_7d_avg_per_million", 2).cast("double").alias("new_cases_7d_avg_per_million"),
         "total_cases", "total_deaths", "population",
     ))
 

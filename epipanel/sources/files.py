@@ -59,14 +59,14 @@ def scan_json_records(spark: SparkSession, path: str, schema: T.StructType, layo
     """
     if layout == "auto":
         first = (
-            spark.read.text(path)
+            spark.read.option("recursiveFileLookup", True).text(path)
             .select(F.ltrim(F.col("value")).alias("value"))
             .filter(F.length("value") > 0)
             .select(F.substring("value", 1, 1).alias("c"))
             .first()
         )
         layout = "array" if first is not None and first["c"] == "[" else "lines"
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    reader = spark.read.schema(schema).option("mode", "FAILFAST").option("recursiveFileLookup", True)
     if layout == "array":
         return reader.option("multiLine", True).json(path)
     if layout == "lines":

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epipanel.operators.quality import COUNTRY_LOAD_RULES, STATE_LOAD_RULES, Rule
+from epipanel.operators.quality import Rule, country_load_rules, state_load_rules
 from epipanel.plans.ingest import country_feed_rows, state_feed_rows
 from epipanel.plans.staging import stg_state_daily
 from epipanel.sources.schemas import COUNTRY_FEED_SCHEMA, STATE_FEED_SCHEMA
@@ -58,13 +58,13 @@ def stream_country_feed(stream: DataFrame, target: str, checkpoint: str, availab
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps polling every minute.
     """
-    rows = _guard(country_feed_rows(stream), COUNTRY_LOAD_RULES, "global_epidemiology")
+    rows = _guard(country_feed_rows(stream), country_load_rules(), "global_epidemiology")
     return _run(rows, target, checkpoint, available_now)
 
 
 def stream_state_feed(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Map and stage state tracker records as they arrive into ``target``; returns the running query."""
-    rows = _guard(state_feed_rows(stream), STATE_LOAD_RULES, "us_state_tracking")
+    rows = _guard(state_feed_rows(stream), state_load_rules(), "us_state_tracking")
     return _run(stg_state_daily(rows), target, checkpoint, available_now)
 
 
