@@ -107,6 +107,17 @@ def exact_ratio(num: Column | str, den: Column | str, multiplier: int, digits: i
     return F.when((d > 0) & n.isNotNull(), F.signum(n) * rounded + F.lit(0.0))
 
 
+def exact_mean(c: Column | str, places: int, input_places: int = 6) -> Column:
+    """Mean of a column, rounded half away from zero to ``places``, computed exactly.
+
+    Values are read as decimals with ``input_places`` places (exact for
+    stored values with fewer places), so the result does not depend on the
+    order in which partitions are summed, even for a mean that is exactly
+    halfway between two rounded values.
+    """
+    return F.round(F.avg(_col(c).cast(f"decimal(28,{input_places})")), places).cast("double")
+
+
 def per_unit_rate(num: Column | str, den: Column | str, multiplier: float, digits: int) -> Column:
     """``num / den * multiplier`` on doubles, rounded; NULL when ``den`` is 0 or NULL."""
     quotient = F.try_divide(_col(num).cast("double"), F.nullif(_col(den).cast("double"), F.lit(0.0)))

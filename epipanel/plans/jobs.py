@@ -88,8 +88,9 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def _events_and_dim(spark, folder):
-    weighted = _weighted(spark, folder)
-    return _cut(M.country_events(weighted)), _cut(M.dim_country(weighted))
+    """Per-country events and the dimension, from one window pass written once."""
+    events = _cut(M.country_events(_weighted(spark, folder)))
+    return events, M.dim_from_events(events)
 
 
 def _summary(spark, folder):

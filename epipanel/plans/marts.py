@@ -26,7 +26,7 @@ from epipanel.functions.labels import (
     bucketize,
     surrogate_key,
 )
-from epipanel.functions.numeric import compound_growth_pct, exact_ratio, per_unit_rate, round_half_away
+from epipanel.functions.numeric import compound_growth_pct, exact_mean, exact_ratio, per_unit_rate, round_half_away
 from epipanel.operators.panel import (
     NEW_DAY,
     WEIGHT,
@@ -141,7 +141,8 @@ def dim_country(panel: DataFrame) -> DataFrame:
     """One row per country: key, attributes, reporting range, peaks, income bucket and CFR.
 
     ``panel`` is the staged or enriched country panel (copies and weights do
-    not change maxima, minima or distinct days).
+    not change maxima, minima or distinct days). Where the windowed panel is
+    at hand, :func:`dim_from_events` gives the same rows without another pass.
     """
     agg = panel.groupBy("country_name").agg(
         F.max("continent").alias("continent"),
@@ -155,14 +156,7 @@ def dim_country(panel: DataFrame) -> DataFrame:
         F.max("total_deaths").alias("peak_total_deaths"),
         F.max("vaccinated_pct").alias("peak_vaccinated_pct"),
     )
-    return agg.select(
-        surrogate_key("country_name").alias("country_sk"),
-        "country_name", "continent",
-        bucketize("gdp_per_capita", INCOME_LADDER, INCOME_UNKNOWN).alias("income_bucket"),
-        "population", "gdp_per_capita", "median_age", "first_reported_date", "last_reported_date",
-        "days_with_data", "peak_total_cases", "peak_total_deaths", "peak_vaccinated_pct",
-        exact_ratio("peak_total_deaths", "peak_total_cases", 100, 4).alias("case_fatality_rate_pct"),
-    )
+    return _dim_columns(agg)
 
 
 def dim_date(spark: SparkSession, start: dt.date = DIM_DATE_START, end: dt.date = DIM_DATE_END) -> DataFrame:
@@ -263,9 +257,9 @@ def regional_summary(severity: DataFrame, lookup: DataFrame) -> DataFrame:
         F.sum("peak_currently_on_ventilator").alias("total_peak_ventilator"),
         F.sum("peak_cumulative_deaths").alias("total_deaths"),
         F.sum("peak_cumulative_positive").alias("total_positive_cases"),
-        round_half_away(F.avg("peak_positive_test_rate"), 4).alias("avg_peak_positive_rate"),
-        round_half_away(F.avg("peak_currently_hospitalized"), 0).alias("avg_peak_hospitalized_per_state"),
-        round_half_away(F.avg("peak_currently_in_icu"), 0).alias("avg_peak_icu_per_state"),
+        exact_mean("peak_positive_test_rate", 4, input_places=12).alias("avg_peak_positive_rate"),
+        exact_mean("peak_currently_hospitalized", 0, input_places=0).alias("avg_peak_hospitalized_per_state"),
+        exact_mean("peak_currently_in_icu", 0, input_places=0).alias("avg_peak_icu_per_state"),
     )
     return agg.orderBy(F.col("total_peak_hospitalized").desc_nulls_last(), "region")
 
@@ -303,13 +297,16 @@ def mean_cfr_by_continent(summary: DataFrame) -> DataFrame:
 
 
 def country_events(weighted: DataFrame, onset: float = ONSET_CASES, threshold: float = VACCINATION_THRESHOLD) -> DataFrame:
-    """Per country, in one pass over the weighted enriched panel.
-
-    Onset (first day with a 7-row mean above ``onset``), the peak row
-    (highest mean, earliest day), the means on the onset day and 13 days
-    later, the first day with coverage at or above ``threshold``, and deaths
-    and distinct days before and after that crossing. Country-wide values
-    are windows over the panel's own partitioning, so no shuffle is added.
+    """Per country, in one pass over the weighted enriched panel: its profile and its events.
+
+    The dimension's aggregates (attributes, reporting range, distinct days,
+    peak totals and coverage), the onset (first day with a 7-row mean above
+    ``onset``), the peak row (highest mean, earliest day), the means on the
+    onset day and 13 days later, the first day with coverage at or above
+    ``threshold``, and deaths and distinct days before and after that
+    crossing. Country-wide values are windows over the panel's own
+    partitioning, so no shuffle is added; :func:`dim_from_events` turns the
+    result into the country dimension.
     """
     whole = Window.partitionBy("country_name")
     marked = weighted.withColumns({
@@ -323,6 +320,14 @@ def country_events(weighted: DataFrame, onset: float = ONSET_CASES, threshold: f
     return marked.groupBy("country_name").agg(
         F.max("continent").alias("continent"),
         F.max("population").alias("population"),
+        F.max("gdp_per_capita").alias("gdp_per_capita"),
+        F.max("median_age").alias("median_age"),
+        F.min("report_date").alias("first_reported_date"),
+        F.max("report_date").alias("last_reported_date"),
+        F.count_if(F.col(NEW_DAY)).alias("days_with_data"),
+        F.max("total_cases").alias("peak_total_cases"),
+        F.max("total_deaths").alias("peak_total_deaths"),
+        F.max("vaccinated_pct").alias("peak_vaccinated_pct"),
         F.first("_onset").alias("onset_date"),
         F.first("_cross").alias("crossing_date"),
         F.max_by(peak, ranking).alias("peak"),
@@ -336,6 +341,30 @@ def country_events(weighted: DataFrame, onset: float = ONSET_CASES, threshold: f
     )
 
 
+DIM_COLUMNS = [
+    "country_sk", "country_name", "continent", "income_bucket", "population", "gdp_per_capita", "median_age",
+    "first_reported_date", "last_reported_date", "days_with_data", "peak_total_cases", "peak_total_deaths",
+    "peak_vaccinated_pct", "case_fatality_rate_pct",
+]
+
+
+def _dim_columns(agg: DataFrame) -> DataFrame:
+    return agg.select(
+        surrogate_key("country_name").alias("country_sk"),
+        "country_name", "continent",
+        bucketize("gdp_per_capita", INCOME_LADDER, INCOME_UNKNOWN).alias("income_bucket"),
+        "population", "gdp_per_capita", "median_age", "first_reported_date", "last_reported_date",
+        F.col("days_with_data").cast("long").alias("days_with_data"),
+        "peak_total_cases", "peak_total_deaths", "peak_vaccinated_pct",
+        exact_ratio("peak_total_deaths", "peak_total_cases", 100, 4).alias("case_fatality_rate_pct"),
+    )
+
+
+def dim_from_events(events: DataFrame) -> DataFrame:
+    """The country dimension from :func:`country_events` (no further pass over the panel)."""
+    return _dim_columns(events)
+
+
 def wave_peaks(events: DataFrame) -> DataFrame:
     """Date, month and height (2 dp) of each country's highest 7-row mean of daily cases."""
     return events.select(
@@ -469,26 +498,30 @@ def vulnerability_index(dim: DataFrame) -> DataFrame:
 
 
 def vulnerability_validation(dim: DataFrame, vulnerability: DataFrame) -> DataFrame:
-    """Outcome statistics per vulnerability tier, to compare the index with observed CFR."""
+    """Outcome statistics per vulnerability tier, to compare the index with observed CFR.
+
+    Rounded means are exact (see :func:`exact_mean`): several of them average
+    values that are themselves rounded, where halfway results are common.
+    """
     joined = dim.filter(F.col("continent").isNotNull()).join(
         vulnerability.select("country_name", "vulnerability_tier", "vulnerability_score"), "country_name"
     ).filter(F.col("case_fatality_rate_pct").isNotNull())
     agg = joined.groupBy("vulnerability_tier").agg(
         F.count(F.lit(1)).alias("num_countries"),
-        round_half_away(F.avg("case_fatality_rate_pct"), 4).alias("avg_cfr_pct"),
+        exact_mean("case_fatality_rate_pct", 4).alias("avg_cfr_pct"),
         round_half_away(F.min("case_fatality_rate_pct"), 4).alias("min_cfr_pct"),
         round_half_away(F.max("case_fatality_rate_pct"), 4).alias("max_cfr_pct"),
-        round_half_away(F.avg(F.coalesce("peak_vaccinated_pct", F.lit(0.0))), 1).alias("avg_vaccination_pct"),
-        round_half_away(F.avg("gdp_per_capita"), 0).alias("avg_gdp_per_capita"),
-        round_half_away(F.avg("median_age"), 1).alias("avg_median_age"),
-        F.avg("vulnerability_score").alias("_mean_score"),
+        exact_mean(F.coalesce("peak_vaccinated_pct", F.lit(0.0)), 1).alias("avg_vaccination_pct"),
+        exact_mean("gdp_per_capita", 0).alias("avg_gdp_per_capita"),
+        exact_mean("median_age", 1).alias("avg_median_age"),
+        F.avg(F.col("vulnerability_score").cast("decimal(28,6)")).alias("_mean_score"),
         round_half_away(F.min("vulnerability_score"), 1).alias("min_vulnerability_score"),
         round_half_away(F.max("vulnerability_score"), 1).alias("max_vulnerability_score"),
     )
     return agg.select(
         "vulnerability_tier", "num_countries", "avg_cfr_pct", "min_cfr_pct", "max_cfr_pct",
         "avg_vaccination_pct", "avg_gdp_per_capita", "avg_median_age",
-        round_half_away("_mean_score", 1).alias("avg_vulnerability_score"),
+        F.round("_mean_score", 1).cast("double").alias("avg_vulnerability_score"),
         "min_vulnerability_score", "max_vulnerability_score", "_mean_score",
     ).orderBy(F.col("_mean_score").desc_nulls_last(), "vulnerability_tier").drop("_mean_score")
 

@@ -210,10 +210,10 @@ def build_warehouse(raw: TableStore, marts: TableStore) -> tuple[DataFrame, Data
         "total_cases", "total_deaths", "population",
     ))
 
-    marts.publish("dim_country", M.dim_country(weighted))
-    dim = marts.read("dim_country")
     marts.publish("int_country_events", M.country_events(weighted))
     events = marts.read("int_country_events")
+    marts.publish("dim_country", M.dim_from_events(events))
+    dim = marts.read("dim_country")
 
     marts.publish("dim_date", M.dim_date(spark))
     marts.publish("fct_wave_peaks", M.wave_peaks(events))
