@@ -25,12 +25,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epipanel.sources.store import shared_folder
+
 WEIGHT = "_w"
 NEW_DAY = "_new_day"
 _COPIES = "_copies"
 _CHUNK = 100_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and continue from the written copy.
+
+    Used where one windowed result feeds several branches: it is computed
+    once, and a lost executor recomputes from the written copy rather than
+    from the raw feed.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def collapse_copies(df: DataFrame, weight: str = _COPIES) -> DataFrame:
     """One row per distinct row, with the number of copies in ``weight``."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
@@ -59,9 +72,9 @@ def _expand_heavy(rows: DataFrame, weight: str, chunk: int) -> DataFrame:
 def expand_weighted(weighted: DataFrame, weight: str = WEIGHT, chunk: int = _CHUNK) -> DataFrame:
     """One row per unit of weight of a stored weighted table.
 
-    Meant for a table that is cheap to read twice (a written table): rows
-    with a small weight expand in place, and the rare rows with a large one
-    are read again (their filter reaches the Parquet scan) and expanded in
+    Meant for a table that is cheap to read twice (a written table or a
+    checkpoint, see :func:`materialize`): rows with a small weight expand in
+    place, and the rare rows with a large one are read again and expanded in
     chunks spread over tasks.
     """
     light = _expand_light(weighted.filter(F.col(weight) <= chunk), weight)
@@ -159,6 +172,10 @@ def trailing_mean_rows(
 ) -> DataFrame:
     """Trailing mean of each source over this row and up to ``rows - 1`` earlier rows.
 
+    Lazy form: the rare long runs of copies are found again from the input,
+    so the input is read twice. When the input is expensive, prefer
+    ``expand_weighted(materialize(trailing_mean_weighted(...)))``.
+
     The frame counts rows, not days: gaps are not filled, and each copy of a
     repeated row takes its own place. One output row per input row, with the
     input columns and one mean column per entry of ``sources``. Sources
@@ -198,6 +215,7 @@ def delta_weighted(df: DataFrame, key: str, order: str, sources: dict[str, str])
 def delta_rows(df: DataFrame, key: str, order: str, sources: dict[str, str], chunk: int = _CHUNK) -> DataFrame:
     """Each source minus its value on the previous row of the same key, in ``order``.
 
+    Lazy form, reading the input twice (see :func:`trailing_mean_rows`).
     NULL on a key's first row; negative differences are kept. A repeated
     row follows its twin, so every copy after the first gets difference 0.
     One output row per input row.

@@ -42,7 +42,8 @@ from epipanel.sources.schemas import (
     STATE_TABLE,
     SUMMARY_TABLE,
 )
-from epipanel.sources.store import TableStore, new_run_folder, shared_folder
+from epipanel.operators.panel import materialize
+from epipanel.sources.store import TableStore, new_run_folder
 from epipanel.streaming import ingest as streams
 
 COUNTRY_FEED = "epi_daily"
@@ -77,19 +78,9 @@ def _weighted(spark, folder):
     return M.country_daily_weighted(_stg(spark, folder))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
-
-    Used where several marts reuse one intermediate: it is computed once, and
-    a lost executor recomputes from the written copy, not from the feed.
-    """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _events_and_dim(spark, folder):
     """Per-country events and the dimension, from one window pass written once."""
-    events = _cut(M.country_events(_weighted(spark, folder)))
+    events = materialize(M.country_events(_weighted(spark, folder)))
     return events, M.dim_from_events(events)
 
 
@@ -390,14 +381,14 @@ def vulnerability_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vulnerability_validation(spark: SparkSession, folder: str) -> DataFrame:
-    dim = _cut(dim_country(spark, folder))
+    dim = materialize(dim_country(spark, folder))
     return M.vulnerability_validation(dim, M.vulnerability_index(dim))
 
 
 def pandemic_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     events, dim = _events_and_dim(spark, folder)
     return M.pandemic_scorecard(
-        dim, _cut(M.vulnerability_index(dim)), M.wave_response_speed(events, dim),
+        dim, materialize(M.vulnerability_index(dim)), M.wave_response_speed(events, dim),
         M.early_warning_signals(events, dim), M.vaccination_impact(events),
     )
 

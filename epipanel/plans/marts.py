@@ -30,9 +30,9 @@ from epipanel.functions.numeric import compound_growth_pct, exact_mean, exact_ra
 from epipanel.operators.panel import (
     NEW_DAY,
     WEIGHT,
-    delta_rows,
-    peak_row,
-    trailing_mean_rows,
+    delta_weighted,
+    expand_weighted,
+    materialize,
     trailing_mean_weighted,
 )
 from epipanel.operators.ranking import RankSpec, percent_ranks
@@ -68,8 +68,11 @@ def country_daily_enriched(stg: DataFrame) -> DataFrame:
 
     One row per staged row. The means are unrounded; the running case
     fatality rate is exact at 4 dp and NULL unless total cases are positive.
+    The windowed panel is written once (:func:`materialize`) and expanded to
+    one row per staged row from that copy.
     """
-    return with_enrichment(trailing_mean_rows(stg, "country_name", "report_date", _MEANS)).select(*ENRICHED_COLUMNS)
+    weighted = materialize(trailing_mean_weighted(stg, "country_name", "report_date", _MEANS).drop(NEW_DAY))
+    return with_enrichment(expand_weighted(weighted)).select(*ENRICHED_COLUMNS)
 
 
 def country_daily_weighted(stg: DataFrame) -> DataFrame:
@@ -105,10 +108,11 @@ def map_spread(stg: DataFrame, ordered: bool = True) -> DataFrame:
         F.coalesce("new_deaths_per_million", F.lit(0.0)).alias("new_deaths_per_million"),
         "total_cases", "total_deaths", "population",
     )
-    spread = trailing_mean_rows(
+    weighted = trailing_mean_weighted(
         filled, "country_name", "report_date", {"new_cases_7d_avg_per_million": "new_cases_per_million"},
         exact={"new_cases_7d_avg_per_million": PER_MILLION_PLACES},
     )
+    spread = expand_weighted(materialize(weighted.drop(NEW_DAY)))
     out = spread.select(
         "country_name", "continent", "report_date", "new_cases_per_million", "new_deaths_per_million",
         F.round("new_cases_7d_avg_per_million", 2).cast("double").alias("new_cases_7d_avg_per_million"),
@@ -127,10 +131,11 @@ STATE_ENRICHED_COLUMNS = [
 def state_daily_enriched(stg_state: DataFrame) -> DataFrame:
     """State panel with month label and daily new positives and deaths from the cumulative counters."""
     panel = stg_state.drop("cumulative_negative_tests")
-    deltas = delta_rows(
+    weighted = delta_weighted(
         panel, "state_code", "report_date",
         {"new_positive_tests": "cumulative_positive_tests", "new_deaths": "cumulative_deaths"},
     )
+    deltas = expand_weighted(materialize(weighted))
     return deltas.withColumn("year_month", year_month("report_date")).select(*STATE_ENRICHED_COLUMNS)
 
 
