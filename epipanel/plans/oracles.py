@@ -31,6 +31,11 @@ QUERIES = {
     "ingest_state_feed": _STATE, "stg_state_daily": _STATE, "state_daily_enriched": _STATE,
     "state_severity": _STATE, "regional_summary": _STATE, "top_hospitalized": _STATE,
     "load_profile": _BOTH, "table_row_counts": _BOTH,
+    "conform_columns": [], "drop_aggregate_rows": [], "parse_dates": [], "sink_json": [],
+    "clip_negative": _COUNTRY, "export_normalize": _COUNTRY, "latest_rows": _COUNTRY, "sink_csv": _COUNTRY,
+    "stream_country_feed_ingest": _COUNTRY, "check_accepted_values": _COUNTRY, "check_relationships": _COUNTRY,
+    "check_not_null": _STATE, "stream_state_feed_ingest": _STATE, "reload_state_feed": _STATE,
+    "enforce_constraints": _BOTH, "replicate_tables": _BOTH, "build_warehouse": _BOTH, "full_refresh": _BOTH,
 }
 
 

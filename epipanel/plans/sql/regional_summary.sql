@@ -19,18 +19,7 @@ FROM (
            sum(CAST(s.peak_currently_in_icu AS HUGEINT)) AS i,
            count(s.peak_currently_in_icu) AS ni
     FROM severity s
-    LEFT JOIN (VALUES
-        ('NY', 'Northeast'), ('NJ', 'Northeast'), ('MA', 'Northeast'), ('CT', 'Northeast'), ('PA', 'Northeast'),
-        ('ME', 'Northeast'), ('NH', 'Northeast'), ('VT', 'Northeast'), ('RI', 'Northeast'),
-        ('TX', 'South'), ('FL', 'South'), ('GA', 'South'), ('AL', 'South'), ('MS', 'South'), ('LA', 'South'),
-        ('TN', 'South'), ('SC', 'South'), ('NC', 'South'), ('VA', 'South'), ('AR', 'South'), ('KY', 'South'),
-        ('WV', 'South'), ('DC', 'South'), ('MD', 'South'), ('DE', 'South'), ('OK', 'South'),
-        ('IL', 'Midwest'), ('OH', 'Midwest'), ('MI', 'Midwest'), ('IN', 'Midwest'), ('WI', 'Midwest'),
-        ('MN', 'Midwest'), ('MO', 'Midwest'), ('IA', 'Midwest'), ('KS', 'Midwest'), ('NE', 'Midwest'),
-        ('SD', 'Midwest'), ('ND', 'Midwest'),
-        ('CA', 'West'), ('WA', 'West'), ('OR', 'West'), ('AZ', 'West'), ('CO', 'West'), ('NV', 'West'),
-        ('UT', 'West'), ('NM', 'West'), ('ID', 'West'), ('MT', 'West'), ('WY', 'West'), ('AK', 'West'), ('HI', 'West')
-    ) AS l(state_code, region) USING (state_code)
+    LEFT JOIN regions l USING (state_code)
     GROUP BY 1
 )
 ORDER BY total_peak_hospitalized DESC NULLS LAST, region

@@ -2,7 +2,8 @@
 state_rows AS (
     SELECT
         state,
-        CAST(TRY_STRPTIME(lpad(CAST(date AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) AS date,
+        CASE WHEN date BETWEEN 0 AND 99999999
+             THEN CAST(TRY_STRPTIME(lpad(CAST(date AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) END AS date,
         positive, negative,
         "hospitalizedCurrently" AS hospitalized_currently,
         "hospitalizedCumulative" AS hospitalized_cumulative,
@@ -43,4 +44,33 @@ severity AS (
         max(positive_test_rate) AS peak_positive_test_rate
     FROM stg_state
     GROUP BY state_code
+),
+regions AS (
+    SELECT * FROM (VALUES
+        ('NY', 'Northeast'), ('NJ', 'Northeast'), ('MA', 'Northeast'), ('CT', 'Northeast'), ('PA', 'Northeast'),
+        ('ME', 'Northeast'), ('NH', 'Northeast'), ('VT', 'Northeast'), ('RI', 'Northeast'),
+        ('TX', 'South'), ('FL', 'South'), ('GA', 'South'), ('AL', 'South'), ('MS', 'South'), ('LA', 'South'),
+        ('TN', 'South'), ('SC', 'South'), ('NC', 'South'), ('VA', 'South'), ('AR', 'South'), ('KY', 'South'),
+        ('WV', 'South'), ('DC', 'South'), ('MD', 'South'), ('DE', 'South'), ('OK', 'South'),
+        ('IL', 'Midwest'), ('OH', 'Midwest'), ('MI', 'Midwest'), ('IN', 'Midwest'), ('WI', 'Midwest'),
+        ('MN', 'Midwest'), ('MO', 'Midwest'), ('IA', 'Midwest'), ('KS', 'Midwest'), ('NE', 'Midwest'),
+        ('SD', 'Midwest'), ('ND', 'Midwest'),
+        ('CA', 'West'), ('WA', 'West'), ('OR', 'West'), ('AZ', 'West'), ('CO', 'West'), ('NV', 'West'),
+        ('UT', 'West'), ('NM', 'West'), ('ID', 'West'), ('MT', 'West'), ('WY', 'West'), ('AK', 'West'), ('HI', 'West')
+    ) AS l(state_code, region)
+),
+revised_rows AS (
+    SELECT
+        state,
+        CASE WHEN date BETWEEN 0 AND 99999999
+             THEN CAST(TRY_STRPTIME(lpad(CAST(date AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) END AS date,
+        positive, negative,
+        "hospitalizedCurrently" AS hospitalized_currently,
+        "hospitalizedCumulative" AS hospitalized_cumulative,
+        "inIcuCurrently" AS in_icu_currently,
+        "onVentilatorCurrently" AS on_ventilator_currently,
+        death,
+        "totalTestResults" AS total_test_results,
+        "positiveRate" AS positive_rate
+    FROM state_feed_revised
 )

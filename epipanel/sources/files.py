@@ -78,12 +78,14 @@ def sink_csv(df: DataFrame, path: str) -> None:
     """Write CSV with one header line and no index column, replacing earlier output.
 
     Dates are written ``yyyy-MM-dd`` and NULL as an empty field; text fields are
-    quoted where needed, and an empty text is written quoted so that it stays
-    distinguishable from NULL.
+    quoted where needed, and white space is written as it is (the writer
+    would trim it by default).
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
         .option("emptyValue", '""')

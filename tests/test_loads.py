@@ -56,7 +56,7 @@ def test_state_reload_keeps_last_clean_delivery(spark, scratch, data_dir):
 
 def test_csv_round_trip(spark, scratch):
     # Made-up rows with quotes, commas, accents, an empty text and NULLs.
-    rows = [("Köln, \"Nord\"", "Europe", dt.date(2020, 1, 2), 1, None, 3, 4, 0.5, None, 7, 8.25, 9, None, 10.5),
+    rows = [("Köln, \"Nord\"", " Europe ", dt.date(2020, 1, 2), 1, None, 3, 4, 0.5, None, 7, 8.25, 9, None, 10.5),
             ("", None, dt.date(2021, 12, 31), None, 0, None, None, None, -1.5, None, None, None, 3.0, None)]
     df = spark.createDataFrame(rows, COUNTRY_TABLE_SCHEMA)
     path = f"{scratch}/csv"
