@@ -35,6 +35,7 @@ from epipanel.operators.panel import (
     materialize,
     trailing_mean_weighted,
 )
+from epipanel.operators.joins import join_left_multi, join_lookup_default
 from epipanel.operators.ranking import RankSpec, percent_ranks
 
 ONSET_CASES = 5.0
@@ -252,9 +253,7 @@ def regional_summary(severity: DataFrame, lookup: DataFrame) -> DataFrame:
 
     The lookup is a fixed 51-row literal, so broadcasting it is safe.
     """
-    joined = severity.join(F.broadcast(lookup), "state_code", "left").withColumn(
-        "region", F.coalesce("region", F.lit(OTHER_REGION))
-    )
+    joined = join_lookup_default(severity, lookup, "state_code", "region", OTHER_REGION, bounded=True)
     agg = joined.groupBy("region").agg(
         F.count(F.lit(1)).alias("num_states"),
         F.sum("peak_currently_hospitalized").alias("total_peak_hospitalized"),
@@ -550,12 +549,13 @@ def pandemic_scorecard(
     not "last": a real value above 999 ranks worse.
     """
     base = dim.filter(F.col("continent").isNotNull())
-    wide = (
-        base.join(vulnerability.select("country_name", "vulnerability_score", "vulnerability_tier"), "country_name", "left")
-        .join(response.select("country_name", "days_first_to_peak", "response_speed_bucket"), "country_name", "left")
-        .join(warning.select("country_name", "growth_multiplier_14d", "initial_spread_tier"), "country_name", "left")
-        .join(impact.select("country_name", "pre_daily_deaths_per_million", "post_daily_deaths_per_million"),
-              "country_name", "left")
+    wide = join_left_multi(
+        base,
+        vulnerability.select("country_name", "vulnerability_score", "vulnerability_tier"),
+        response.select("country_name", "days_first_to_peak", "response_speed_bucket"),
+        warning.select("country_name", "growth_multiplier_14d", "initial_spread_tier"),
+        impact.select("country_name", "pre_daily_deaths_per_million", "post_daily_deaths_per_million"),
+        key="country_name",
     )
     ranks = percent_ranks(wide, "country_name", [
         RankSpec("mortality", "case_fatality_rate_pct", ascending=True, nulls_last=True, invert=True),
