@@ -50,8 +50,8 @@ def bucketize(c: Column | str, ladder, null_label: str | None = None) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-# Text hashed in place of a NULL key part, as the widely used dbt surrogate-key
-# macro does, so that keys with NULL parts stay stable and distinct.
+# Text hashed in place of a NULL key part (the placeholder of a widely used
+# surrogate-key macro), so that keys with NULL parts stay stable and distinct.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 
