@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.llm.mixing import mix_sources, weighted_targets
 from epipanel.llm.near_duplicates import near_duplicate_groups
+from epipanel.llm.repetition import repetition_rules
 from epipanel.llm.substring_dedup import remove_repeated_passages
+from epipanel.llm.tables import written
+from epipanel.llm.toxicity import fit_toxicity, toxicity_scores
 from epipanel.sources.files import read_table
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by near-duplicate links and mark the one to keep."""
@@ -20,3 +26,37 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = remove_repeated_passages(read_table(spark, folder, "documents"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def repetition(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdicts on how much every document repeats itself."""
+    return repetition_rules(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents so that sources, weighed 5, 2, 1 in turn, make up one and a half times the corpus."""
+    docs = read_table(spark, folder, "documents").select(
+        F.col("doc_id").cast("long"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(1), "doc_id", "text").alias("order"), F.array("source").alias("sources"),
+    )
+    docs = written(docs, "document-sizes")
+    sizes = {r["source"]: r["size"] for r in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    targets = weighted_targets(sizes)
+    mixed = mix_sources(docs, {s: round(t) for s, t in targets.items()})
+    by_source = spark.createDataFrame(
+        [(s, sizes[s], t) for s, t in targets.items()], "_source string, source_size long, target double"
+    )
+    # One row per source.
+    return mixed.join(F.broadcast(by_source), F.col("source").eqNullSafe(F.col("_source"))).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a classifier that never sees the held-out fifth of the labels."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = fit_toxicity(docs, read_table(spark, folder, "labels"), usable=~held_out)
+    return toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -18,14 +18,14 @@ import pyarrow as pa
 CHUNK_BYTES = 2 << 20
 
 _random = np.random.default_rng(20240607)
-_BYTE_VALUES = _random.integers(0, 1 << 64, 256, dtype=np.uint64)
+BYTE_VALUES = _random.integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C13)  # odd, and 3 modulo 4
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -92,8 +92,8 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Find and hash the words of texts that lie one after the other in ``data``."""
     if lower:
-        data = _LOWER[data]
-    inside = ~_SPACE[data]
+        data = LOWER[data]
+    inside = ~SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -106,17 +106,23 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     ends = np.flatnonzero(stops & follows) + 1
     text = np.searchsorted(offsets, starts, side="right") - 1
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=total[1:])
+    np.cumsum(BYTE_VALUES[data] * _powers(_BASE, len(data)), out=total[1:])
     value = (total[ends] - total[starts]) * _powers(_BASE_INVERSE, len(data) + 1)[starts]
     return Words(data, offsets, starts, ends, text, mix(value + (ends - starts).astype(np.uint64)))
 
 
-def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
-    """Words of a string column in chunks of bounded size, each with the row it starts at."""
+def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A string column in chunks of bounded size: the row each starts at, its bytes and its offsets."""
     data, offsets = text_buffers(column)
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
         stop = min(stop, len(column))
-        yield row, split_words(data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row], lower)
+        yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
+
+
+def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
+    """Words of a string column in chunks of bounded size, each with the row it starts at."""
+    for row, data, offsets in text_chunks(column):
+        yield row, split_words(data, offsets, lower)
