@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.llm.byte_bpe import decode, default_vocabulary, encode, read_ranks
 from epipanel.llm.mixing import mix_sources, weighted_targets
 from epipanel.llm.near_duplicates import near_duplicate_groups
 from epipanel.llm.repetition import repetition_rules
@@ -60,3 +61,15 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document to token ids, decode the ids again, and return digests of both."""
+    ranks = read_ranks(default_vocabulary())
+    tokens = encode(read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text"), ranks)
+    texts = decode(tokens.select("doc_id", "ids"), ranks)
+    return texts.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
