@@ -181,8 +181,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     100 * (shared shingles) >= ``percent`` * (shingles in either).
 
     Returns one row per input row: ``doc_id``, ``n_shingles``,
-    ``component_id`` (smallest ``doc_id`` of the group) and ``kept``
-    (``doc_id`` equals ``component_id``). A null text counts as empty; empty
+    ``component_id`` (smallest ``doc_id`` of the group), ``kept`` (``doc_id`` equals
+    ``component_id``) and ``row`` (``xxhash64`` of id and text, to find the row again). A null text counts as empty; empty
     ones are linked with nothing. Rows that repeat a ``doc_id`` are judged one by
     one. A null ``doc_id`` is larger than all others, so such a row is kept only
     if its group has no other id.
@@ -224,6 +224,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     result = profiles.join(named.join(smallest, "component").select("node", "component_id"), "node", "left")
     # A document without words is alone in its group.
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return result.select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "row"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm.byte_bpe import decode, default_vocabulary, encode, read_ranks
@@ -14,7 +14,10 @@ from epipanel.llm.tables import written
 from epipanel.llm.toxicity import fit_toxicity, toxicity_scores
 from epipanel.sources.files import read_table
 
-WORD = r"[^\x20\x09-\x0D]+"
+
+def count_words(text: str) -> Column:
+    """Words of a text column; none in a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +40,7 @@ def repetition(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents so that sources, weighed 5, 2, 1 in turn, make up one and a half times the corpus."""
     docs = read_table(spark, folder, "documents").select(
-        F.col("doc_id").cast("long"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.col("doc_id").cast("long"), "source", count_words("text").alias("size"),
         F.xxhash64(F.lit(1), "doc_id", "text").alias("order"), F.array("source").alias("sources"),
     )
     docs = written(docs, "document-sizes")

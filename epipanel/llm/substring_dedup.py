@@ -47,9 +47,9 @@ class _Bundle:
     """The documents of a bundle in a fixed order, with their words."""
 
     def __init__(self, table: pa.Table):
-        table = table.combine_chunks().sort_by("row")
+        table = table.combine_chunks().sort_by("_row")
         self.table = table
-        ids = table["doc_id"].fill_null(_NO_ID).to_numpy()
+        ids = table["doc_id"].cast(pa.int64()).fill_null(_NO_ID).to_numpy()
         hashes, text = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for row, words in word_chunks(table["text"].combine_chunks()):
             hashes.append(words.hashes)
@@ -133,7 +133,7 @@ def _probe(block: int, shares: int):
         aligned[which[(at - docs.words.first()[text]) % block == 0]] = True
         # Bit 0: an indexed block; bit 1: in two documents of this bundle already.
         notes = aligned.astype(np.uint8) | ((high > low).astype(np.uint8) << 1)
-        return _entries(table["bundle"][0].as_py(), distinct, notes, shares, np.uint32)
+        return _entries(table["_bundle"][0].as_py(), distinct, notes, shares, np.uint32)
 
     return run
 
@@ -154,7 +154,7 @@ def _extend(block: int, length: int, shares: int):
         docs = _Bundle(table)
         at, _, which = docs.anchors(block)
         _, distinct, _, least = docs.extended(block, length, at[_read(answers, 0)[which]])
-        return _entries(table["bundle"][0].as_py(), distinct, least, shares, np.uint64)
+        return _entries(table["_bundle"][0].as_py(), distinct, least, shares, np.uint64)
 
     return run
 
@@ -169,7 +169,7 @@ def _earlier(table: pa.Table) -> pa.Table:
     return _answers(table, 1, np.uint64, judge)
 
 
-def _remove(block: int, length: int):
+def _remove(block: int, length: int, columns: list[str]):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         docs = _Bundle(table)
         at, _, which = docs.anchors(block)
@@ -184,11 +184,11 @@ def _remove(block: int, length: int):
         for row, words in word_chunks(column):
             texts.append(_without(words, gone[first[row] : first[row + words.texts]]))
         counts = docs.words.counts()
-        return pa.table({
-            "doc_id": docs.table["doc_id"], "row": docs.table["row"], "text": pa.chunked_array(texts, pa.string()),
-            "n_words": pa.array(counts, pa.int64()),
+        made = {
+            "text": pa.chunked_array(texts, pa.string()), "n_words": pa.array(counts, pa.int64()),
             "n_removed": pa.array(np.bincount(docs.words.text[gone], minlength=len(counts)), pa.int64()),
-        })
+        }
+        return pa.table({c: made[c] if c in made else docs.table[c] for c in columns})
 
     return run
 
@@ -208,24 +208,25 @@ def _without(words: Words, gone: np.ndarray) -> pa.Array:
 def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     """Remove every word covered by a run of ``length`` words that also occurs in a document with a smaller id.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Runs are
-    judged on the texts as given, not on what is left of them.
+    ``docs`` needs ``doc_id`` (a whole number) and ``text``. Runs are judged on the
+    texts as given, not on what is left of them.
 
-    Returns one row per input row: ``doc_id``, ``row`` (``xxhash64`` of id and
-    text, to find the row again), ``text`` (what is left, with its line
-    breaks), ``n_words`` and ``n_removed``. A null text counts as empty. A null
-    ``doc_id`` is larger than all others. Rows with equal ids remove nothing from
-    each other.
+    Returns one row per input row, with its columns: ``text`` is what is left,
+    with its line breaks, and ``n_words`` and ``n_removed`` are added (columns of these
+    names are replaced). A null text counts as empty and becomes so. A null ``doc_id``
+    is larger than all others. Rows with equal ids remove nothing from each other.
     """
     block = (length + 1) // 2
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0]
-    bundled = rows.withColumn("bundle", bucket(bucket_count(size, _BUNDLE_BYTES), "row"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    rows = docs.drop("n_words", "n_removed").withColumn("_row", F.xxhash64("doc_id", "text"))
+    bundled = rows.withColumn("_bundle", bucket(bucket_count(size, _BUNDLE_BYTES), "_row"))
+    texts = bundled.select("doc_id", "text", "_row", "_bundle")
     shares = 1 << (bucket_count(size, _SHARE_BYTES) - 1).bit_length()
-    anchors = bundled.groupBy("bundle").applyInArrow(_probe(block, shares), _ENTRIES)
+    anchors = texts.groupBy("_bundle").applyInArrow(_probe(block, shares), _ENTRIES)
     hits = written(anchors.groupBy("share").applyInArrow(_shared, _ANSWERS), "anchor-hits")
-    runs = bundled.groupBy("bundle").cogroup(hits.groupBy("bundle")).applyInArrow(_extend(block, length, shares), _ENTRIES)
+    runs = texts.groupBy("_bundle").cogroup(hits.groupBy("bundle")).applyInArrow(_extend(block, length, shares), _ENTRIES)
     confirmed = written(runs.groupBy("share").applyInArrow(_earlier, _ANSWERS), "confirmed-runs")
-    return bundled.groupBy("bundle").cogroup(hits.unionByName(confirmed).groupBy("bundle")).applyInArrow(
-        _remove(block, length), "doc_id long, row long, text string, n_words long, n_removed long"
+    result = rows.drop("_row").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
+    return bundled.groupBy("_bundle").cogroup(hits.unionByName(confirmed).groupBy("bundle")).applyInArrow(
+        _remove(block, length, result.columns), result.schema
     )
