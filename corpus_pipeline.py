@@ -22,8 +22,7 @@ from epipanel.sources.files import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't find likelier toxic than not."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    named = docs.select(F.struct("*").alias("document"), "text")
-    return toxicity_scores(named, model).filter("score < 0.5").select("document.*")
+    return toxicity_scores(docs, model, "_toxicity").filter("_toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,29 +37,39 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word."""
-    if word in ranks:
-        return [ranks[word]]
+def merge_bytes(word: bytes, ranks: dict[bytes, int], sweep_from: int = 500) -> list[int]:
+    """Ids of one word.
+
+    From ``sweep_from`` pairs on, equal pairs are merged in one sweep from left to
+    right, which keeps very long words affordable; a merge that makes a pair of lower
+    rank ends the sweep.
+    """
+    rank = ranks.get
+    if (whole := rank(word)) is not None:
+        return [whole]
     parts = [word[i : i + 1] for i in range(len(word))]
-    pairs = [ranks.get(word[i : i + 2], _NONE) for i in range(len(word) - 1)]
-    while pairs and (least := min(pairs)) < _NONE:
-        at = pairs.index(least)
-        # Equal pairs are merged from left to right, unless a merge makes a pair of lower rank.
-        while at >= 0:
-            parts[at] += parts.pop(at + 1)
-            pairs.pop(at)
-            lower = False
-            if at < len(pairs):
-                pairs[at] = ranks.get(parts[at] + parts[at + 1], _NONE)
-                lower = pairs[at] < least
-            if at:
-                pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], _NONE)
-                lower |= pairs[at - 1] < least
+    pairs = [rank(word[i : i + 2], _NONE) for i in range(len(word) - 1)]
+    at = least = 0
+    sweeping = False
+    while pairs:
+        if sweeping:
             try:
-                at = -1 if lower else pairs.index(least, at)
+                at = pairs.index(least, at)
             except ValueError:
-                at = -1
+                sweeping = False
+                continue
+        else:
+            least = min(pairs)
+            if least == _NONE:
+                break
+            at = pairs.index(least)
+        del pairs[at]
+        joined = parts[at] = parts[at] + parts.pop(at + 1)
+        if at < len(pairs):
+            pairs[at] = rank(joined + parts[at + 1], _NONE)
+        if at:
+            pairs[at - 1] = rank(parts[at - 1] + joined, _NONE)
+        sweeping = len(pairs) >= sweep_from and min(pairs[max(0, at - 1) : at + 1], default=_NONE) >= least
     return [ranks[p] for p in parts]
 
 
@@ -81,8 +91,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> Da
 
         known = Known()
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
                 found = []
                 for text in part.column("text"):
                     words = find(text.as_py() or "")
@@ -106,8 +116,8 @@ def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
                 ids = [x.values.to_numpy().tolist() if x.is_valid else [] for x in part.column("ids")]
                 joined = pa.array([b"".join(map(pieces.__getitem__, x)) for x in ids], pa.binary())
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], joined], names=[*kept, "decoded"])

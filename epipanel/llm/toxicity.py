@@ -109,14 +109,14 @@ def fit_toxicity(
     return ToxicityModel(np.frombuffer(row["weights"], np.float32), row["bias"])
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1 and higher where a text is likelier toxic, to the rows of ``docs``.
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
+    """Add a column ``name``, from 0 to 1 and higher where a text is likelier toxic, to the rows of ``docs``.
 
     Only ``text`` is read for it, as a whole. A null or very short text gets the
-    score of a text without features. A column named ``score`` is replaced.
+    score of a text without features. A column of that name is replaced.
     """
     weights, bias = model.weights, model.bias
-    kept = [c for c in docs.columns if c.lower() != "score"]
+    kept = [c for c in docs.columns if c.lower() != name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +127,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 end = np.clip(offsets[1:] - GRAM + 1, begin, len(total) - 1)
                 scores.append(1 / (1 + np.exp(-np.clip(total[end] - total[begin] + bias, -500, 500))))
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in kept], pa.array(np.concatenate(scores))], names=[*kept, "score"]
+                [*[batch.column(c) for c in kept], pa.array(np.concatenate(scores))], names=[*kept, name]
             )
 
     rows = docs.select(*kept)
-    return rows.mapInArrow(run, rows.withColumn("score", F.lit(0.0)).schema)
+    return rows.mapInArrow(run, rows.withColumn(name, F.lit(0.0)).schema)

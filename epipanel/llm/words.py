@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are worked on at a time (one longer text is taken alone).
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240607)
 BYTE_VALUES = _random.integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -81,10 +81,12 @@ class Words:
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column and the offsets of its values; a null is an empty text."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """All bytes of a string column and the offsets of its values; a null is an empty text. Copies no text."""
+    if column.null_count:
+        column = column.fill_null("")
     _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    at = np.frombuffer(offsets, dtype=width)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return raw[at[0] : at[-1]], at - at[0]
 
