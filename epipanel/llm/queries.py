@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm.byte_bpe import decode, default_vocabulary, encode, read_ranks
+from epipanel.llm.html_template import main_texts
 from epipanel.llm.mixing import mix_sources, weighted_targets
 from epipanel.llm.near_duplicates import near_duplicate_groups
 from epipanel.llm.repetition import repetition_rules
@@ -76,3 +77,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, folder, "pages").select(F.col("page_id").cast("long"), "url", "html")
+    return main_texts(pages).withColumn("n_chars", F.length("text").cast("long"))
