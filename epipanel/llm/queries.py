@@ -9,10 +9,12 @@ from epipanel.llm.byte_bpe import decode, default_vocabulary, encode, read_ranks
 from epipanel.llm.html_template import main_texts
 from epipanel.llm.mixing import mix_sources, weighted_targets
 from epipanel.llm.near_duplicates import near_duplicate_groups
+from epipanel.llm.neighbours import nearest_vectors
 from epipanel.llm.repetition import repetition_rules
 from epipanel.llm.substring_dedup import remove_repeated_passages
 from epipanel.llm.tables import written
 from epipanel.llm.toxicity import fit_toxicity, toxicity_scores
+from epipanel.llm.url_filters import url_verdicts
 from epipanel.sources.files import read_table
 
 
@@ -83,3 +85,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, folder, "pages").select(F.col("page_id").cast("long"), "url", "html")
     return main_texts(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the URL of every page; page titles say how common words are."""
+    pages = read_table(spark, folder, "pages")
+    titles = pages.select(F.regexp_extract("html", r"(?is)<title[^>]*>([^<]*)", 1).alias("text"))
+    return url_verdicts(pages.select(F.col("page_id").cast("long"), "url"), titles).select(
+        "page_id", "host", "path", "rule", "verdict", "score"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
