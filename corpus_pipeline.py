@@ -56,9 +56,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
     ranks = read_ranks(default_vocabulary())
-    tokens = decode(encode(docs.select("doc_id", "source", "text"), ranks), ranks)
-    intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    tokens = encode(docs.select("doc_id", "source", "text"), ranks).select("doc_id", "source", "ids", digest.alias("digest"))
+    # Written in between, so that a task never runs both kinds of Python workers.
+    texts = decode(written(tokens, "token-ids"), ranks)
+    intact = F.sha2("decoded", 256) == F.col("digest")
+    return texts.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: How texts are cut for the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts afresh.
-_REMEMBERED = 200_000
+_REMEMBERED = 150_000
 _NONE = 1 << 60
 
 

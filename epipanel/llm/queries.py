@@ -73,7 +73,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to token ids, decode the ids again, and return digests of both."""
     ranks = read_ranks(default_vocabulary())
     tokens = encode(read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text"), ranks)
-    texts = decode(tokens.select("doc_id", "ids"), ranks)
+    # Written in between, so that a task never runs both kinds of Python workers.
+    texts = decode(written(tokens.select("doc_id", "ids"), "token-ids"), ranks)
     return texts.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
