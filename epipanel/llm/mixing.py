@@ -112,7 +112,7 @@ def mix_sources(docs: DataFrame, quota: Mapping[str | None, int], repeats: int =
     pattern = F.sort_array(F.array_distinct("sources"))
     rows = docs.select(pattern.alias("pattern"), "size", "order", F.shiftright("order", 64 - _RANGE_BITS).alias("range"))
     ranges = written(rows.groupBy("pattern", "range").agg(F.sum("size").alias("size")), "mix-ranges")
-    totals = ranges.groupBy("pattern").agg(F.sum("size").alias("size")).filter("size > 0").limit(MOST_PATTERNS + 1).collect()
+    totals = ranges.groupBy("pattern").agg(F.sum("size").alias("size")).filter("size > 0 and pattern is not null").limit(MOST_PATTERNS + 1).collect()
     if len(totals) > MOST_PATTERNS:
         raise ValueError(f"more than {MOST_PATTERNS} combinations of sources")
     totals.sort(key=lambda r: [(s is None, s or "") for s in r["pattern"]])
