@@ -113,12 +113,13 @@ def clip_negative(df: DataFrame, columns: list[str], lower: int = 0) -> DataFram
 def parse_dates(df: DataFrame, column: str, strict: bool, out: str | None = None) -> DataFrame:
     """Parse a date column: ISO text when ``strict``, integer ``YYYYMMDD`` otherwise.
 
-    Both give NULL for a value that is not a real day. A strict load refuses
-    the whole input when that happens: its date-not-NULL rule (see
-    :mod:`epipanel.operators.quality`) counts these rows before anything is
-    published.
+    An integer that is not a real day gives NULL; a text that is none fails the
+    job. NULL stays NULL.
     """
     parsed = parse_iso_date(column) if strict else parse_yyyymmdd(column)
+    if strict:
+        wrong = F.raise_error(F.concat(F.lit(f"{column} is not a real day: "), F.col(column).cast("string")))
+        parsed = F.when(F.col(column).isNotNull() & parsed.isNull(), wrong.cast("date")).otherwise(parsed)
     return df.withColumn(out or column, parsed)
 
 

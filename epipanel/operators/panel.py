@@ -62,7 +62,8 @@ def _expand_heavy(rows: DataFrame, weight: str, chunk: int) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(weight) - 1) / chunk))))
     chunks = chunks.withColumn("_len", F.least(F.lit(chunk), F.col(weight) - F.col("_chunk") * chunk))
-    spread = chunks.repartition(parts, "_chunk")
+    # By all columns: by chunk number alone, the first chunks of all rows would meet in one task.
+    spread = chunks.repartition(parts, *chunks.columns)
     return (
         spread.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), F.col("_len").cast("int"))))
         .drop("_rep", "_len", "_chunk", weight)

@@ -112,6 +112,16 @@ def state_load_rules() -> list[Rule]:
         max_length_rule("state", 5),
     ]
 
+
+def refuse_broken_rows(df: DataFrame, rules: list[Rule], table: str) -> DataFrame:
+    """The same rows, lazily; reading fails on the first one that breaks a rule."""
+    broken = F.coalesce(*[F.when(r.violation, F.lit(r.name)) for r in rules])
+    checked = F.when(broken.isNotNull(), F.raise_error(F.concat(F.lit(f"load of {table} refused: "), broken)))
+    # A filter (not a dropped column, which the optimizer would prune) keeps
+    # the check evaluated on every row; it never removes a row.
+    return df.filter(checked.isNull())
+
+
 _VIOLATION_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rule", T.StringType()),

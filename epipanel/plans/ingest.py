@@ -81,29 +81,56 @@ class LoadResult:
     violations: dict[str, int]
 
 
-def load_table(store: TableStore, name: str, rows: DataFrame, rules, entity: str) -> LoadResult:
-    """Stage ``rows`` as ``name``, check ``rules`` on the staged snapshot, publish if clean.
+@dataclass
+class StagedLoad:
+    """A load that has met its rules and waits to be made current."""
+
+    store: TableStore
+    name: str
+    location: str
+    entity: str
+    violations: dict[str, int]
+
+    def commit(self) -> LoadResult:
+        """Make the rows current and store their profile as ``<name>_profile``."""
+        self.store.commit(self.name, self.location)
+        rows = self.store.read(self.name)
+        self.store.publish(f"{self.name}_profile", load_profile(rows, self.name, self.entity, "date"))
+        return LoadResult(rows, self.store.read(f"{self.name}_profile"), self.violations)
+
+
+def stage_table(store: TableStore, name: str, rows: DataFrame, rules, entity: str) -> StagedLoad:
+    """Write ``rows`` as a snapshot of ``name`` that is not yet current, and check its rules.
 
     Raises :class:`LoadRefused`, with the count per rule, when any rule is
-    broken; the current table is then left untouched.
+    broken; the current table is left untouched.
     """
     location = store.stage(name, rows)
     staged = store.spark.read.parquet(location)
     counts = count_violations(staged, rules)
     if any(counts.values()):
         raise LoadRefused(name, counts)
-    store.commit(name, location)
-    return LoadResult(staged, load_profile(staged, name, entity, "date"), counts)
+    return StagedLoad(store, name, location, entity, counts)
+
+
+def stage_country_feed(feed: DataFrame, store: TableStore) -> StagedLoad:
+    """Stage and check the country feed."""
+    return stage_table(store, COUNTRY_TABLE, country_feed_rows(feed), country_load_rules(), "location")
+
+
+def stage_state_feed(feed: DataFrame, store: TableStore) -> StagedLoad:
+    """Stage and check tracker records."""
+    return stage_table(store, STATE_TABLE, state_feed_rows(feed), state_load_rules(), "state")
 
 
 def ingest_country_feed(feed: DataFrame, store: TableStore) -> LoadResult:
     """Land the country feed as the country table, replacing it only if the load is clean."""
-    return load_table(store, COUNTRY_TABLE, country_feed_rows(feed), country_load_rules(), "location")
+    return stage_country_feed(feed, store).commit()
 
 
 def ingest_state_feed(feed: DataFrame, store: TableStore) -> LoadResult:
     """Land tracker records as the state table, replacing it only if the load is clean."""
-    return load_table(store, STATE_TABLE, state_feed_rows(feed), state_load_rules(), "state")
+    return stage_state_feed(feed, store).commit()
 
 
 def reload_state_feed(deliveries: list[DataFrame], store: TableStore) -> tuple[DataFrame, list[dict]]:

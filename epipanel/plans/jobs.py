@@ -61,8 +61,12 @@ def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def country_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the country load would store (lazily, without publishing)."""
-    return country_feed_rows(_feed(spark, folder, COUNTRY_FEED))
+    """Rows the country load would store (lazily, without publishing).
+
+    Fails, as the load does, on a row that breaks a load rule, such as one with an impossible date.
+    """
+    rows = country_feed_rows(_feed(spark, folder, COUNTRY_FEED))
+    return quality.refuse_broken_rows(rows, quality.country_load_rules(), COUNTRY_TABLE)
 
 
 def state_rows(spark: SparkSession, folder: str, name: str = STATE_FEED) -> DataFrame:
@@ -470,7 +474,7 @@ def check_expression(spark: SparkSession, folder: str) -> DataFrame:
 
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Load-rule violation counts for the country feed and the revised tracker delivery."""
-    country = quality.violation_report(country_rows(spark, folder), COUNTRY_TABLE, quality.country_load_rules())
+    country = quality.violation_report(country_feed_rows(_feed(spark, folder, COUNTRY_FEED)), COUNTRY_TABLE, quality.country_load_rules())
     state = quality.violation_report(state_rows(spark, folder, STATE_FEED_REVISED), STATE_TABLE, quality.state_load_rules())
     return country.unionByName(state)
 

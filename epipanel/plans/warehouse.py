@@ -16,9 +16,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from epipanel.functions.labels import (
     CONTINENTS,
@@ -33,7 +32,7 @@ from epipanel.operators.cleaning import drop_audit_columns
 from epipanel.operators.panel import NEW_DAY, WEIGHT, expand_weighted, trailing_mean_weighted
 from epipanel.operators.reports import table_row_counts, top_deaths
 from epipanel.plans import marts as M
-from epipanel.plans.ingest import build_country_summary, ingest_country_feed, ingest_state_feed
+from epipanel.plans.ingest import build_country_summary, stage_country_feed, stage_state_feed
 from epipanel.plans.staging import stg_country_daily, stg_country_summary, stg_state_daily
 from epipanel.sources.schemas import COUNTRY_TABLE, STATE_TABLE, SUMMARY_TABLE
 from epipanel.sources.store import TableStore
@@ -108,9 +107,6 @@ def declared_checks() -> list[Check]:
     ]
 
 
-_SUITE_SCHEMA = "model string, check string, column_name string, failures long"
-
-
 def quality_suite(models: dict[str, DataFrame], checks: list[Check] | None = None) -> DataFrame:
     """Run the declared checks over ``models`` (model name -> DataFrame); failures per check.
 
@@ -256,7 +252,8 @@ def build_warehouse(raw: TableStore, marts: TableStore) -> tuple[DataFrame, Data
         "wave_response_speed": marts.read("fct_wave_response_speed"),
         "early_warning_signals": marts.read("fct_early_warning_signals"),
     }
-    return report, quality_suite(models)
+    marts.publish("check_results", quality_suite(models))
+    return report, marts.read("check_results")
 
 
 @dataclass
@@ -281,11 +278,13 @@ def full_refresh(country_feed: DataFrame, state_feed: DataFrame, root: str) -> R
     loaded = TableStore(spark, f"{root}/loaded")
     raw = TableStore(spark, f"{root}/raw")
     marts = TableStore(spark, f"{root}/marts")
-    ingest_country_feed(country_feed, loaded)
-    ingest_state_feed(state_feed, loaded)
+    # Both deliveries must be clean before either replaces a table.
+    for staged in [stage_country_feed(country_feed, loaded), stage_state_feed(state_feed, loaded)]:
+        staged.commit()
     summary = build_country_summary(loaded)
     counts = table_row_counts({name: loaded.read(name) for name in RAW_TABLES})
-    deaths = top_deaths(summary)
+    loaded.publish("row_counts", counts)
+    loaded.publish("top_deaths", top_deaths(summary))
     replicated = replicate_tables(loaded, raw)
     report, checks = build_warehouse(raw, marts)
     frames = M.monthly_spread(marts.read("fct_map_spread"))
@@ -293,8 +292,4 @@ def full_refresh(country_feed: DataFrame, state_feed: DataFrame, root: str) -> R
         [(name, loaded.row_count(name)) for name in RAW_TABLES] + [(name, marts.row_count(name)) for name in MARTS],
         "table_name string, row_count long",
     )
-    return RefreshResult(tables, counts, deaths, replicated, report, checks, frames)
-
-
-def empty_checks(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], T.StructType.fromDDL(_SUITE_SCHEMA))
+    return RefreshResult(tables, loaded.read("row_counts"), loaded.read("top_deaths"), replicated, report, checks, frames)

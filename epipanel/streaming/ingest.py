@@ -13,29 +13,14 @@ batch is committed, the streaming counterpart of refusing a batch load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epipanel.operators.quality import Rule, country_load_rules, state_load_rules
+from epipanel.operators.quality import country_load_rules, refuse_broken_rows, state_load_rules
 from epipanel.plans.ingest import country_feed_rows, state_feed_rows
 from epipanel.plans.staging import stg_state_daily
 from epipanel.sources.schemas import COUNTRY_FEED_SCHEMA, STATE_FEED_SCHEMA
 
 
-def _guard(df: DataFrame, rules: list[Rule], table: str) -> DataFrame:
-    """Fail the micro-batch on the first row that breaks a rule."""
-    broken = None
-    for r in rules:
-        hit = F.when(r.violation, F.lit(r.name))
-        broken = hit if broken is None else F.coalesce(broken, hit)
-    checked = F.when(
-        broken.isNotNull(), F.raise_error(F.concat(F.lit(f"load of {table} refused: "), broken))
-    )
-    # A filter (not a dropped column, which the optimizer would prune) keeps
-    # the check evaluated on every row; it never removes a row.
-    return df.filter(checked.isNull())
-
-
 def read_feed_stream(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str, options: dict | None = None
 ) -> DataFrame:
@@ -58,13 +43,13 @@ def stream_country_feed(stream: DataFrame, target: str, checkpoint: str, availab
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps polling every minute.
     """
-    rows = _guard(country_feed_rows(stream), country_load_rules(), "global_epidemiology")
+    rows = refuse_broken_rows(country_feed_rows(stream), country_load_rules(), "global_epidemiology")
     return _run(rows, target, checkpoint, available_now)
 
 
 def stream_state_feed(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Map and stage state tracker records as they arrive into ``target``; returns the running query."""
-    rows = _guard(state_feed_rows(stream), state_load_rules(), "us_state_tracking")
+    rows = refuse_broken_rows(state_feed_rows(stream), state_load_rules(), "us_state_tracking")
     return _run(stg_state_daily(rows), target, checkpoint, available_now)
 
 
