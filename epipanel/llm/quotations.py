@@ -2,10 +2,11 @@
 
 Lines that start with ``>`` signs are quotes, one level for each sign. What a
 message quotes at the first level is what its original says at level zero. Passages are
-normalised and hashed, and each hash keeps only its earliest message, so a
-text that a third of all messages repeat costs one row. A reply is looked up by two
-levels together first, which tells apart equal messages that answer different
-ones, and then by the first level alone.
+normalised and hashed, and a reply answers the latest message before it that says
+what it quotes. It is looked up by two levels together first, which tells apart equal
+messages that answer different ones, and then by the first level alone. Looking up
+goes span by span of the sending order, so a passage that a third of all messages
+hold is dealt to as many tasks as there are spans.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.tables import written
 
+#: Spans that the sending order is cut into, each with about as many messages.
+SPANS = 200
 _MARKS = re.compile(r"(?:[ \t]*>)+[ \t]?")
 #: The line with which mail programs introduce a quote, such as "On Monday, A wrote:".
 _INTRODUCTION = re.compile(r"^[^\n]{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió)[^\n]{0,40}:\s*$", re.I)
@@ -53,6 +56,25 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _answered(hashed: DataFrame) -> DataFrame:
+    """(row, parent_id): the latest message before each row that says what the row quotes."""
+    cuts = sorted(set(hashed.approxQuantile("sent", [i / SPANS for i in range(1, SPANS)], 0.1 / SPANS)))
+    span = F.size(F.filter(F.array(*[F.lit(int(c)) for c in cuts]).cast("array<long>"), lambda c: c < F.col("sent")))
+    part = lambda levels, says, key: F.struct(F.lit(levels).alias("levels"), F.lit(says).alias("says"), F.col(key).alias("key"))
+    parts = F.array(part(2, True, "says_to"), part(1, True, "says"), part(2, False, "quotes_to"), part(1, False, "quotes"))
+    found = hashed.filter("message_id is not null and sent is not null").withColumn("span", span)
+    found = found.select("row", "message_id", "sent", "span", F.inline(parts)).filter("key is not null")
+    said = F.max(F.when(F.col("says"), F.struct("sent", "message_id")))
+    before = Window.partitionBy("levels", "key", "span").orderBy("sent").rangeBetween(Window.unboundedPreceding, -1)
+    within = found.withColumn("inside", said.over(before)).filter("not says")
+    # At most one row per span and passage.
+    earlier = Window.partitionBy("levels", "key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    latest = found.groupBy("levels", "key", "span").agg(said.alias("latest"))
+    latest = latest.withColumn("outside", F.max("latest").over(earlier)).drop("latest")
+    answered = within.join(latest, ["levels", "key", "span"]).withColumn("parent", F.coalesce("inside", "outside")["message_id"])
+    return answered.groupBy("row").agg(F.max_by("parent", F.when(F.col("parent").isNotNull(), F.col("levels"))).alias("parent_id"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Build reply-ordered conversations from ``message_id``, ``sent`` (any order of sending, long) and ``text``.
 
@@ -60,8 +82,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     answers, or null), ``thread_id`` (the first message of its conversation), ``depth``
     (answers since then) and ``text`` without quotes. Sorted by thread, depth and sending
     order, a conversation reads from its start. Only earlier messages are answered; of
-    equal ones, the earliest. Rows without an id or sending order are
+    equal ones, the latest. Rows without an id or sending order are
     conversations of their own. Null texts count as empty, and nothing quotes those.
+    Where an id repeats, the row sent first says which conversation it belongs to.
     """
     rows = messages.select(F.col("message_id").cast("long"), F.col("sent").cast("long"), "text")
     parsed = rows.mapInArrow(
@@ -77,27 +100,22 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         ),
         "parsed-messages",
     )
-    linked = hashed
-    for said, quoted in (("says_to", "quotes_to"), ("says", "quotes")):
-        first = hashed.filter(f"{said} is not null and message_id is not null and sent is not null").groupBy(said)
-        first = first.agg(F.min(F.struct("sent", "message_id")).alias(f"by_{said}")).withColumnRenamed(said, quoted)
-        linked = linked.join(first, quoted, "left")
-    earlier = lambda name: F.when(F.col(f"{name}.sent") < F.col("sent"), F.col(f"{name}.message_id"))
-    parent = F.when(F.col("message_id").isNotNull(), F.coalesce(earlier("by_says_to"), earlier("by_says")))
-    linked = written(linked.select("message_id", "sent", "text", parent.alias("parent_id")), "replies")
-    # Each round doubles how far a message sees towards the start of its conversation.
-    ends = linked.filter("parent_id is not null").groupBy("message_id").agg(F.min("parent_id").alias("up"))
-    ends = written(ends.withColumn("depth", F.lit(1)), "ancestors")
-    while True:
-        above = ends.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        jumped = ends.join(above, "up", "left")
-        jumped = written(jumped.select(
+    hashed = hashed.withColumn("row", F.xxhash64("message_id", "sent", "says_to", "quotes_to"))
+    linked = written(hashed.join(_answered(hashed), "row", "left").select("message_id", "sent", "text", "parent_id"), "replies")
+    # Each round doubles how far a message sees towards the start of its conversation;
+    # those that see it already take no part in later rounds.
+    ends = linked.filter("message_id is not null").groupBy("message_id").agg(F.min(F.struct("sent", "parent_id"))["parent_id"].alias("up"))
+    climbing = written(ends.filter("up is not null").withColumn("depth", F.lit(1)), "ancestors")
+    arrived = climbing.limit(0)
+    while not climbing.isEmpty():
+        above = arrived.unionByName(climbing).select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        jumped = written(climbing.join(above, "up", "left").select(
             "message_id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("next").isNotNull().alias("moved"),
         ), "ancestors")
-        ends = jumped.drop("moved")
-        if jumped.filter("moved").isEmpty():
-            break
+        arrived = arrived.unionByName(jumped.filter("not moved").drop("moved"))
+        climbing = jumped.filter("moved").drop("moved")
+    ends = arrived
     return linked.join(ends, "message_id", "left").select(
         "message_id", "sent", "parent_id", F.coalesce("up", "message_id").alias("thread_id"),
         F.coalesce("depth", F.lit(0)).alias("depth"), "text",

@@ -81,6 +81,18 @@ def test_quoted_mail_becomes_conversations(spark):
     assert split_levels("a\n>> b\n> c") == ["a", "c", "b"]
 
 
+def test_replies_answer_the_latest_equal_message(spark):
+    # Made-up mail: every conversation starts alike, and the id 2 occurs again.
+    rows = [(10 * c + t, 100 * c + t, text) for c in range(1, 60) for t, text in enumerate(["Hello", "Hi\n> Hello", "Bye\n> Hi\n> > Hello"])]
+    rows += [(2, 1, "First"), (3, 2, "Second\n> First"), (2, 3, "Third\n> Second\n> > First")]
+    found = {(r.message_id, r.sent): r for r in link_quotations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()}
+    assert len(found) == len(rows)
+    for c in range(1, 60):
+        threads = [(found[10 * c + t, 100 * c + t].parent_id, found[10 * c + t, 100 * c + t].thread_id) for t in range(3)]
+        assert threads == [(None, 10 * c), (10 * c, 10 * c), (10 * c + 1, 10 * c)]
+    assert [found[k].parent_id for k in ((2, 1), (3, 2), (2, 3))] == [None, 2, 3]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, data_dir, folder):
     path = f"{data_dir}/{folder}"
