@@ -29,6 +29,7 @@ from epipanel.sources.store import shared_folder
 
 WEIGHT = "_w"
 NEW_DAY = "_new_day"
+TWIN = "_twin"
 _COPIES = "_copies"
 _CHUNK = 100_000
 
@@ -202,14 +203,17 @@ def _delta_variants(df: DataFrame, key: str, order: str, sources: dict[str, str]
     collapsed = collapse_copies(df)
     w = _window_spec(collapsed, key, order)
     framed = collapsed.withColumns({f"_d_{n}": F.col(s) - F.lag(s).over(w) for n, s in sources.items()})
-    first = F.struct(F.lit(1).cast("long").alias("w"), *[F.col(f"_d_{n}").alias(n) for n in sources])
-    twins = F.struct(twin_weight.cast("long").alias("w"), *[(F.col(s) - F.col(s)).alias(n) for n, s in sources.items()])
+    first = F.struct(F.lit(1).cast("long").alias("w"), F.lit(False).alias("twin"), *[F.col(f"_d_{n}").alias(n) for n in sources])
+    zero = [(F.col(s) - F.col(s)).alias(n) for n, s in sources.items()]
+    twins = F.struct(twin_weight.cast("long").alias("w"), F.lit(True).alias("twin"), *zero)
     framed = framed.withColumn("_v", F.explode(F.array(first, twins))).filter(F.col("_v.w") > 0)
-    return collapsed, framed.select(*df.columns, *[F.col(f"_v.{n}").alias(n) for n in sources], F.col("_v.w").alias(WEIGHT))
+    return collapsed, framed.select(
+        *df.columns, *[F.col(f"_v.{n}").alias(n) for n in sources], F.col("_v.w").alias(WEIGHT), F.col("_v.twin").alias(TWIN)
+    )
 
 
 def delta_weighted(df: DataFrame, key: str, order: str, sources: dict[str, str]) -> DataFrame:
-    """Differences from the previous row, as weighted variants (for aggregation)."""
+    """Differences from the previous row, as weighted variants; ``_twin`` marks the copies after the first."""
     return _delta_variants(df, key, order, sources, F.col(_COPIES) - 1)[1]
 
 
@@ -228,7 +232,23 @@ def delta_rows(df: DataFrame, key: str, order: str, sources: dict[str, str], chu
     heavy = collapsed.filter(twins > chunk).select(
         *df.columns, *[(F.col(s) - F.col(s)).alias(n) for n, s in sources.items()], twins.alias(WEIGHT)
     )
-    return _expand_light(light, WEIGHT).unionByName(_expand_heavy(heavy, WEIGHT, chunk))
+    return _expand_light(light.drop(TWIN), WEIGHT).unionByName(_expand_heavy(heavy, WEIGHT, chunk))
+
+
+def mean_of_deltas_weighted(deltas: DataFrame, key: str, order: str, sources: dict[str, str], rows: int = 7) -> DataFrame:
+    """Trailing means of differences over ``rows`` rows, added to the variants of :func:`delta_weighted`.
+
+    NULL takes a place but is left out of the mean. Of a run of twins, only the
+    first ``rows`` take places of their own; the last of them stands for all later ones,
+    whose frames hold nothing but twins too.
+    """
+    place = F.explode(F.sequence(F.lit(1), F.least(F.col(WEIGHT), F.lit(rows)).cast("int")))
+    placed = deltas.withColumn("_place", place)
+    rest = [c for c in deltas.columns if c not in (key, order, WEIGHT, TWIN, *sources.values())]
+    frame = Window.partitionBy(key).orderBy(order, *rest, TWIN, "_place").rowsBetween(-(rows - 1), 0)
+    weight = F.when(F.col("_place") == rows, F.col(WEIGHT) - (rows - 1)).otherwise(F.lit(1).cast("long"))
+    means = {name: F.avg(source).over(frame) for name, source in sources.items()}
+    return placed.withColumns(means).withColumn(WEIGHT, weight).drop("_place")
 
 
 def first_date_where(df: DataFrame, key: str, order: str, condition: Column, out: str = "first_date") -> DataFrame:

@@ -232,20 +232,16 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the country rows as CSV (twice, to show reruns replace) and read them back typed."""
+    """Write the country rows as CSV and read them back typed."""
     path = f"{new_run_folder(spark, 'csv')}/global_epidemiology"
-    rows = country_rows(spark, folder)
-    files.sink_csv(rows, path)
-    files.sink_csv(rows, path)
+    files.sink_csv(country_rows(spark, folder), path)
     return files.read_csv_typed(spark, path, COUNTRY_TABLE_SCHEMA)
 
 
 def sink_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the tracker records as JSON (twice) and read them back with their field types."""
+    """Land the tracker records as JSON and read them back with their field types."""
     path = f"{new_run_folder(spark, 'json')}/state_feed"
-    feed = _feed(spark, folder, STATE_FEED)
-    files.sink_json(feed, path)
-    files.sink_json(feed, path)
+    files.sink_json(_feed(spark, folder, STATE_FEED), path)
     return files.scan_json_records(spark, path, STATE_FEED_SCHEMA, layout="lines")
 
 
@@ -326,6 +322,14 @@ def state_daily_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return M.state_daily_enriched(stg_state_daily(spark, folder))
 
 
+def state_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return M.state_daily_trend(stg_state_daily(spark, folder))
+
+
+def country_weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return M.country_weekly_rollup(_stg(spark, folder))
+
+
 def country_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
     return M.country_daily_fact(country_daily_enriched(spark, folder))
 

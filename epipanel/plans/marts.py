@@ -33,6 +33,7 @@ from epipanel.operators.panel import (
     delta_weighted,
     expand_weighted,
     materialize,
+    mean_of_deltas_weighted,
     trailing_mean_weighted,
 )
 from epipanel.operators.joins import join_left_multi, join_lookup_default
@@ -129,17 +130,39 @@ STATE_ENRICHED_COLUMNS = [
 ]
 
 
-def state_daily_enriched(stg_state: DataFrame) -> DataFrame:
-    """State panel with month label and daily new positives and deaths from the cumulative counters."""
-    panel = stg_state.drop("cumulative_negative_tests")
-    weighted = delta_weighted(
-        panel, "state_code", "report_date",
+def _state_deltas(stg_state: DataFrame) -> DataFrame:
+    return delta_weighted(
+        stg_state.drop("cumulative_negative_tests"), "state_code", "report_date",
         {"new_positive_tests": "cumulative_positive_tests", "new_deaths": "cumulative_deaths"},
     )
-    deltas = expand_weighted(materialize(weighted))
+
+
+def state_daily_enriched(stg_state: DataFrame) -> DataFrame:
+    """State panel with month label and daily new positives and deaths from the cumulative counters."""
+    deltas = expand_weighted(materialize(_state_deltas(stg_state)))
     return deltas.withColumn("year_month", year_month("report_date")).select(*STATE_ENRICHED_COLUMNS)
 
 
+def state_daily_trend(stg_state: DataFrame) -> DataFrame:
+    """The enriched state panel with 7-row trailing means of daily new positives and deaths (unrounded)."""
+    means = {"new_positive_tests_7d_avg": "new_positive_tests", "new_deaths_7d_avg": "new_deaths"}
+    weighted = mean_of_deltas_weighted(_state_deltas(stg_state), "state_code", "report_date", means)
+    trend = expand_weighted(materialize(weighted)).withColumn("year_month", year_month("report_date"))
+    return trend.select(*STATE_ENRICHED_COLUMNS, *means)
+
+
+def country_weekly_rollup(stg: DataFrame) -> DataFrame:
+    """New cases and deaths per country and week, Monday to Sunday, and the days reported.
+
+    Comparable across a feed that changes from daily rows to one row each Sunday
+    that holds the week's sum. One aggregate: reported days are bits of one number.
+    """
+    return stg.groupBy("country_name", F.trunc("report_date", "week").alias("week_start")).agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
+        F.expr("bit_count(bit_or(shiftleft(1, weekday(report_date))))").cast("long").alias("reported_days"),
+    )
+
+
 # --------------------------------------------------------------------------- dimensions
 
 

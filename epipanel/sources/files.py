@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows of a CSV file at most, since one task reads a whole file back.
+_CSV_FILE_ROWS = 1_000_000
+#: Stands for an empty text between reading a CSV file and typing its columns.
+_EMPTY_TEXT = "\u0001empty\u0001"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``folder`` (``folder/name.parquet``)."""
@@ -17,15 +22,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, columns: list[str] | None = None, multiline: bool = False
+    spark: SparkSession, path: str, columns: list[str] | None = None, multiline: bool = True, empty: str = ""
 ) -> DataFrame:
     """Read CSV files with a header line into text columns, bound by header name.
 
     Every column is read as text; an empty field is NULL and nothing else is
     changed (no trimming, no type conversion). With ``columns`` given, the
     result has exactly those columns in that order, and a column missing from
-    the files becomes an all-NULL text column. Files are split across tasks
-    unless ``multiline`` is set for quoted fields that hold line breaks.
+    the files becomes an all-NULL text column. Quoted fields may hold line
+    breaks, so each file is read by one task; large files without such fields
+    are split across tasks with ``multiline`` off. A quoted empty field reads
+    as ``empty``, and as NULL if that is empty itself.
     """
     raw = (
         spark.read.option("header", True)
@@ -36,7 +43,7 @@ def scan_csv(
         .option("multiLine", multiline)
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", empty)
         .csv(path)
     )
     if columns is None:
@@ -79,7 +86,7 @@ def sink_csv(df: DataFrame, path: str) -> None:
 
     Dates are written ``yyyy-MM-dd`` and NULL as an empty field; text fields are
     quoted where needed, and white space is written as it is (the writer
-    would trim it by default).
+    would trim it by default). An empty text is written as a quoted empty field.
     """
     (
         df.write.mode("overwrite")
@@ -90,14 +97,16 @@ def sink_csv(df: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("maxRecordsPerFile", _CSV_FILE_ROWS)
         .csv(path)
     )
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`sink_csv` back into ``schema``, by header name."""
-    text = scan_csv(spark, path, [f.name for f in schema.fields])
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read CSV written by :func:`sink_csv` back into ``schema``, by header name, empty texts included."""
+    text = scan_csv(spark, path, [f.name for f in schema.fields], empty=_EMPTY_TEXT)
+    values = {f.name: F.when(F.col(f.name) != _EMPTY_TEXT, F.col(f.name)).when(F.col(f.name).isNotNull(), "") for f in schema.fields}
+    return text.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def sink_json(df: DataFrame, path: str) -> None:

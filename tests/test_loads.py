@@ -55,17 +55,17 @@ def test_state_reload_keeps_last_clean_delivery(spark, scratch, data_dir):
 
 
 def test_csv_round_trip(spark, scratch):
-    # Made-up rows with quotes, commas, accents, an empty text and NULLs.
-    rows = [("Köln, \"Nord\"", " Europe ", dt.date(2020, 1, 2), 1, None, 3, 4, 0.5, None, 7, 8.25, 9, None, 10.5),
+    # Made-up rows with quotes, commas, accents, line breaks, an empty text and NULLs.
+    rows = [("Köln,\n \"Nord\"\r\n", " Europe ", dt.date(2020, 1, 2), 1, None, 3, 4, 0.5, None, 7, 8.25, 9, None, 10.5),
             ("", None, dt.date(2021, 12, 31), None, 0, None, None, None, -1.5, None, None, None, 3.0, None)]
     df = spark.createDataFrame(rows, COUNTRY_TABLE_SCHEMA)
     path = f"{scratch}/csv"
     files.sink_csv(df, path)
     files.sink_csv(df, path)
     back = files.read_csv_typed(spark, path, COUNTRY_TABLE_SCHEMA)
-    # An empty field reads back as NULL, so the empty name does too.
-    expected = [tuple(None if v == "" else v for v in r) for r in df.collect()]
-    assert_rows_equal(back.collect(), expected, context="csv")
+    assert_rows_equal(back.collect(), df.collect(), context="csv")
+    names = {r.location for r in files.scan_csv(spark, path, ["location"]).collect()}
+    assert names == {rows[0][0], None}
 
 
 def test_json_layouts_round_trip(spark, scratch, data_dir):
