@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.tables import bucket, bucket_count, connected_components, in_blocks, runs, spread, written
+from epipanel.llm.tables import EARLY_JOIN_FILTER, bucket, bucket_count, connected_components, in_blocks, runs, spread, written
 from epipanel.llm.words import Words, mix, word_chunks
 
 SKETCH = 24
@@ -209,8 +209,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     )
     grouped = connected_components(loose, "loose-groups")
     members = written(classes.join(grouped, "node").select("row", "node", "component"), "members")
-    texts = rows.join(members, "row").dropDuplicates(["node"]).select("component", "node", "text")
-    texts = written(texts, "member-texts")
+    # Always true: Spark filters the other side of a join early only if this side has a comparison.
+    wanted = members.filter("component <= node")
+    texts = rows.join(wanted, "row").dropDuplicates(["node"]).select("component", "node", "text")
+    texts = written(texts, "member-texts", EARLY_JOIN_FILTER)
     groups = bucket_count(texts.agg(F.sum(F.octet_length("text"))).first()[0], _MEMBER_BYTES_EACH)
     links = written(
         in_blocks(texts, "component", "node", BLOCK)

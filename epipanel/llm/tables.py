@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,21 +13,36 @@ from epipanel.sources.store import new_run_folder
 _FREE_SHUFFLE = "spark.sql.shuffleDependency.fileCleanup.enabled"
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+#: Settings under which Spark drops rows without a partner before it shuffles the larger side of a join.
+#: Its filter takes 8 MB at most; over more keys than fit, it drops fewer rows and the join stays exact.
+EARLY_JOIN_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1TB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+}
+
+
+def written(df: DataFrame, label: str, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``df`` to the session's shared folder and continue from the written copy.
 
+    ``settings`` of the session hold for this write only.
+
     A lost executor then repeats only work done since. The shuffle files of
     the write are freed at its end, so the disk needed at any time is that of
     one step and not of all steps together.
     """
     spark = df.sparkSession
     folder = new_run_folder(spark, label)
-    before = spark.conf.get(_FREE_SHUFFLE, "false")
-    spark.conf.set(_FREE_SHUFFLE, "true")
+    wanted = {_FREE_SHUFFLE: "true", **(settings or {})}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         df.write.option("compression", "zstd").parquet(folder)
     finally:
-        spark.conf.set(_FREE_SHUFFLE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(folder)
 
 
