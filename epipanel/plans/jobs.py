@@ -330,6 +330,10 @@ def country_weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return M.country_weekly_rollup(_stg(spark, folder))
 
 
+def country_calendar_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return M.country_calendar_panel(_stg(spark, folder))
+
+
 def country_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
     return M.country_daily_fact(country_daily_enriched(spark, folder))
 

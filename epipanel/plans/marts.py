@@ -163,6 +163,34 @@ def country_weekly_rollup(stg: DataFrame) -> DataFrame:
     )
 
 
+def country_calendar_panel(stg: DataFrame) -> DataFrame:
+    """Every calendar day from a country's first to its last report, with cumulative figures carried forward.
+
+    New cases and deaths are NULL on days without a report. Copies of a report are
+    combined before the shuffle, so each country's window holds one row per reported
+    day; the days up to the next report are made from that row, without a join.
+    """
+    carried = ["total_cases", "total_deaths", "total_vaccinations", "vaccinated_pct"]
+    reports = stg.groupBy("country_name", "report_date").agg(
+        *[F.max(c).alias(c) for c in ["continent", "new_cases", "new_deaths", *carried]]
+    )
+    by_day = Window.partitionBy("country_name").orderBy("report_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("report_date").over(by_day), 1), F.col("report_date"))
+    runs = reports.withColumns({
+        "continent": F.max("continent").over(Window.partitionBy("country_name")), "_until": until,
+        **{c: F.last(c, ignorenulls=True).over(so_far) for c in carried},
+    })
+    days = runs.withColumn("date_day", F.explode(F.sequence("report_date", "_until")))
+    reported = F.col("date_day") == F.col("report_date")
+    return days.filter(F.col("date_day").between(F.lit(DIM_DATE_START), F.date_sub(F.lit(DIM_DATE_END), 1))).select(
+        "country_name", "continent", "date_day", year_month("date_day").alias("year_month"),
+        F.dayofweek("date_day").isin(1, 7).alias("is_weekend"), reported.alias("is_reported"),
+        F.when(reported, F.col("new_cases")).alias("new_cases"),
+        F.when(reported, F.col("new_deaths")).alias("new_deaths"), *carried,
+    )
+
+
 # --------------------------------------------------------------------------- dimensions
 
 

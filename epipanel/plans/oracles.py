@@ -28,6 +28,7 @@ QUERIES = {
     "top_cfr": _COUNTRY, "top_deaths": _COUNTRY, "top_vaccinated": _COUNTRY, "null_profile": _COUNTRY,
     "check_unique": _COUNTRY, "check_expression": _COUNTRY, "entity_series": _COUNTRY,
     "percent_rank_score": _COUNTRY, "country_weekly_rollup": _COUNTRY, "state_daily_trend": _STATE,
+    "country_calendar_panel": _COUNTRY,
     "ingest_state_feed": _STATE, "stg_state_daily": _STATE, "state_daily_enriched": _STATE,
     "state_severity": _STATE, "regional_summary": _STATE, "top_hospitalized": _STATE,
     "load_profile": _BOTH, "table_row_counts": _BOTH,
