@@ -1,11 +1,12 @@
 """Conversations from quoted mail: each reply is linked to the message it quotes, and quotes are removed.
 
-Lines that start with ``>`` signs are quotes, one level for each sign. What a
-message quotes at the first level is what its original says at level zero. Passages are
-normalised and hashed, and a reply answers the latest message before it that says
-what it quotes. It is looked up by two levels together first, which tells apart equal
-messages that answer different ones, and then by the first level alone. Looking up
-goes span by span of the sending order, so a passage that a third of all messages
+Lines that start with ``>`` signs are quotes, one level for each sign. Replies often
+quote a part only, so texts are compared by passages: the sentences and the lines of each
+paragraph, normalised and hashed. Every quoted passage, at any level, is looked up
+among what earlier messages say at level zero, alone, together with the next passage, and
+as part of a whole level. Each lookup names the latest such message. Of the messages
+named, a reply answers the one that holds most of its quoted words.
+Looking up goes span by span of the sending order, so a passage that a third of all messages
 hold is dealt to as many tasks as there are spans.
 """
 
@@ -13,6 +14,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,54 +28,143 @@ SPANS = 200
 _MARKS = re.compile(r"(?:[ \t]*>)+[ \t]?")
 #: The line with which mail programs introduce a quote, such as "On Monday, A wrote:".
 _INTRODUCTION = re.compile(r"^[^\n]{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió)[^\n]{0,40}:\s*$", re.I)
+_SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 
 
-def split_levels(text: str) -> list[str]:
-    """The text of each quote level, level zero (what the author wrote) first."""
-    levels: list[list[str]] = [[]]
+def quote_lines(text: str) -> list[tuple[int, str]]:
+    """Quote level and content of each line, without the lines that only say who is quoted next."""
+    lines: list[tuple[int, str]] = []
+    before = 0
     for line in text.split("\n"):
         marks = _MARKS.match(line)
         level = marks[0].count(">") if marks else 0
-        while len(levels) <= level:
-            # The line before a quote may only say who is quoted.
-            outer = levels[len(levels) - 1]
-            while outer and not outer[-1].strip():
-                outer.pop()
-            if outer and _INTRODUCTION.match(outer[-1]):
-                outer.pop()
-            levels.append([])
-        levels[level].append(line[marks.end() :] if marks else line)
-    return ["\n".join(x).strip() for x in levels]
+        if level > before:
+            while lines and lines[-1][0] == before and not lines[-1][1].strip():
+                lines.pop()
+            if lines and lines[-1][0] == before and _INTRODUCTION.match(lines[-1][1]):
+                lines.pop()
+        lines.append((level, line[marks.end() :] if marks else line))
+        before = level
+    return lines
+
+
+def _level(lines: list[tuple[int, str]], level: int) -> str:
+    return "\n".join(line for at, line in lines if at == level).strip()
+
+
+def split_levels(text: str) -> list[str]:
+    """The text of each quote level, level zero (what the author wrote) first."""
+    lines = quote_lines(text)
+    return [_level(lines, level) for level in range(max((at for at, _ in lines), default=0) + 1)]
+
+
+def _plain(text: str) -> str:
+    return " ".join(text.lower().split())
+
+
+def _key(*parts: object) -> int:
+    return int.from_bytes(blake2b("\0".join(map(str, parts)).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def _passages(lines: list[tuple[int, str]]) -> tuple[list[tuple[int, int]], dict[tuple[int, int], tuple[int, int]]]:
+    """(level, key) of each sentence in order, and the words of each distinct passage: as a sentence, and as a line."""
+    order, words = [], {}
+    for (level, some), paragraph in groupby(lines, lambda x: (x[0], bool(x[1].strip()))):
+        if some:
+            each = [_plain(line) for _, line in paragraph]
+            sentences = _SENTENCE_END.split(" ".join(each))
+            whole_lines, whole_sentences = set(each), set(sentences)
+            keys = {x: _key(x) for x in whole_lines | whole_sentences}
+            order += [(level, keys[x]) for x in sentences]
+            for x, key in keys.items():
+                known, n = words.get((level, key), (0, 0)), x.count(" ") + 1
+                words[level, key] = (n if x in whole_sentences else known[0], n if x in whole_lines else known[1])
+    return order, words
+
+
+def _lookups(lines: list[tuple[int, str]], order: list[tuple[int, int]], words: dict[tuple[int, int], tuple[int, int]]) -> set[tuple[int, int]]:
+    """(level, key) of all that is looked up: what is said at level zero, and quoted at the others.
+
+    A key stands for the same text wherever its level lies.
+    """
+    found = set(words)
+    levels = sorted({level for level, _ in words})
+    whole: dict[int, str] = {level: _plain(_level(lines, level)) for level in levels}
+    for level in levels:
+        found |= {(level, _key("level", whole[level])), (level, _key("levels", whole[level], whole.get(level + 1, "")))}
+        for (a, one), (b, two) in pairwise(order):
+            if min(a, b) == level:
+                found.add((level, _key("pair", a - level, one, b - level, two)))
+        # Without the outer text, the pieces of an interrupted quote are neighbours again.
+        order = [x for x in order if x[0] > level]
+    return found
+
+
+_PARSED = (
+    "row long, message_id long, sent long, text string, whole long, lookups array<struct<level:int,key:long>>, "
+    "held array<struct<level:int,key:long,sentence:int,line:int>>"
+)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lookup = pa.list_(pa.struct({"level": pa.int32(), "key": pa.int64()}))
+    holding = pa.list_(pa.struct({"level": pa.int32(), "key": pa.int64(), "sentence": pa.int32(), "line": pa.int32()}))
+    for batch in batches:
+        text, lookups, held = [], [], []
+        for x in batch.column("text").to_pylist():
+            lines = quote_lines(x or "")
+            order, words = _passages(lines)
+            text.append(_level(lines, 0))
+            lookups.append([{"level": a, "key": k} for a, k in _lookups(lines, order, words)])
+            held.append([{"level": a, "key": k, "sentence": n, "line": m} for (a, k), (n, m) in words.items()])
+        whole = [_key("level", _plain(x)) for x in text]
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(c) for c in ("row", "message_id", "sent")], pa.array(text, pa.string()), pa.array(whole, pa.int64()),
+             pa.array(lookups, lookup), pa.array(held, holding)],
+            names=["row", "message_id", "sent", "text", "whole", "lookups", "held"],
+        )
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many quoted words of a reply its possible parent holds, and whether the parent's own text is quoted as a whole."""
     for batch in batches:
-        levels = [split_levels(x or "") for x in batch.column("text").to_pylist()]
-        passages = [[" ".join(x.lower().split()) for x in [*found, "", ""][:3]] for found in levels]
+        shared, complete = [], []
+        for r in batch.select(["level", "held", "lookups", "parent_held", "parent_whole"]).to_pylist():
+            holds = {(x["level"] + r["level"], x["key"]) for x in r["parent_held"]}
+            found = [x for x in r["held"] if (x["level"], x["key"]) in holds]
+            # Sentences outlast new line breaks, and lines outlast cuts within a sentence.
+            shared.append(max(sum(x["sentence"] for x in found), sum(x["line"] for x in found)))
+            complete.append({"level": r["level"], "key": r["parent_whole"]} in r["lookups"])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("message_id"), batch.column("sent"), pa.array([x[0] for x in levels], pa.string()),
-             *[pa.array([p[k] for p in passages], pa.string()) for k in range(3)]],
-            names=["message_id", "sent", "text", "level0", "level1", "level2"],
+            [*[batch.column(c) for c in ("row", "level", "sent", "parent_id")], pa.array(shared, pa.int64()), pa.array(complete, pa.bool_())],
+            names=["row", "level", "sent", "parent_id", "shared", "complete"],
         )
 
 
-def _answered(hashed: DataFrame) -> DataFrame:
-    """(row, parent_id): the latest message before each row that says what the row quotes."""
-    cuts = sorted(set(hashed.approxQuantile("sent", [i / SPANS for i in range(1, SPANS)], 0.1 / SPANS)))
+def _answered(parsed: DataFrame) -> DataFrame:
+    """(row, parent_id): the earlier message that holds most of what each row quotes."""
+    cuts = sorted(set(parsed.approxQuantile("sent", [i / SPANS for i in range(1, SPANS)], 0.1 / SPANS)))
     span = F.size(F.filter(F.array(*[F.lit(int(c)) for c in cuts]).cast("array<long>"), lambda c: c < F.col("sent")))
-    part = lambda levels, says, key: F.struct(F.lit(levels).alias("levels"), F.lit(says).alias("says"), F.col(key).alias("key"))
-    parts = F.array(part(2, True, "says_to"), part(1, True, "says"), part(2, False, "quotes_to"), part(1, False, "quotes"))
-    found = hashed.filter("message_id is not null and sent is not null").withColumn("span", span)
-    found = found.select("row", "message_id", "sent", "span", F.inline(parts)).filter("key is not null")
-    said = F.max(F.when(F.col("says"), F.struct("sent", "message_id")))
-    before = Window.partitionBy("levels", "key", "span").orderBy("sent").rangeBetween(Window.unboundedPreceding, -1)
-    within = found.withColumn("inside", said.over(before)).filter("not says")
+    found = parsed.filter("message_id is not null and sent is not null").withColumn("span", span)
+    found = found.select("row", "message_id", "sent", "span", F.inline("lookups"))
+    said = F.max(F.when(F.col("level") == 0, F.struct("sent", "message_id", "row")))
+    before = Window.partitionBy("key", "span").orderBy("sent").rangeBetween(Window.unboundedPreceding, -1)
+    within = found.withColumn("inside", said.over(before)).filter("level > 0")
     # At most one row per span and passage.
-    earlier = Window.partitionBy("levels", "key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    latest = found.groupBy("levels", "key", "span").agg(said.alias("latest"))
+    earlier = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    latest = found.groupBy("key", "span").agg(said.alias("latest"))
     latest = latest.withColumn("outside", F.max("latest").over(earlier)).drop("latest")
-    answered = within.join(latest, ["levels", "key", "span"]).withColumn("parent", F.coalesce("inside", "outside")["message_id"])
-    return answered.groupBy("row").agg(F.max_by("parent", F.when(F.col("parent").isNotNull(), F.col("levels"))).alias("parent_id"))
+    named = within.join(latest, ["key", "span"]).select("row", "level", F.coalesce("inside", "outside").alias("parent"))
+    named = written(named.filter("parent is not null").distinct(), "possible-parents").select(
+        "row", "level", F.col("parent.sent").alias("sent"), F.col("parent.message_id").alias("parent_id"), F.col("parent.row").alias("parent_row")
+    )
+    texts = parsed.select("row", "whole", "lookups", "held").dropDuplicates(["row"])
+    parents = texts.select(F.col("row").alias("parent_row"), F.col("whole").alias("parent_whole"), F.col("held").alias("parent_held"))
+    compared = named.join(parents, "parent_row").join(texts.drop("whole"), "row").mapInArrow(
+        _compare, "row long, level int, sent long, parent_id long, shared long, complete boolean"
+    )
+    best = F.struct("shared", -F.col("level"), "complete", "sent", "parent_id")
+    return compared.groupBy("row").agg(F.max_by("parent_id", best).alias("parent_id"))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -81,27 +173,15 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Returns one row per input row: ``message_id``, ``sent``, ``parent_id`` (the message it
     answers, or null), ``thread_id`` (the first message of its conversation), ``depth``
     (answers since then) and ``text`` without quotes. Sorted by thread, depth and sending
-    order, a conversation reads from its start. Only earlier messages are answered; of
-    equal ones, the latest. Rows without an id or sending order are
+    order, a conversation reads from its start. Only earlier messages are answered: the one that
+    holds most of the quoted words, else the one quoted at the outermost level, as a whole, or
+    the latest. If the message quoted is missing, that may be one it quotes itself. Rows without an id or sending order are
     conversations of their own. Null texts count as empty, and nothing quotes those.
     Where an id repeats, the row sent first says which conversation it belongs to.
     """
     rows = messages.select(F.col("message_id").cast("long"), F.col("sent").cast("long"), "text")
-    parsed = rows.mapInArrow(
-        _parse, "message_id long, sent long, text string, level0 string, level1 string, level2 string"
-    )
-    hashed = written(
-        parsed.select(
-            "message_id", "sent", "text",
-            F.when(F.col("level0") != "", F.xxhash64("level0")).alias("says"),
-            F.when(F.col("level0") != "", F.xxhash64("level0", "level1")).alias("says_to"),
-            F.when(F.col("level1") != "", F.xxhash64("level1")).alias("quotes"),
-            F.when(F.col("level1") != "", F.xxhash64("level1", "level2")).alias("quotes_to"),
-        ),
-        "parsed-messages",
-    )
-    hashed = hashed.withColumn("row", F.xxhash64("message_id", "sent", "says_to", "quotes_to"))
-    linked = written(hashed.join(_answered(hashed), "row", "left").select("message_id", "sent", "text", "parent_id"), "replies")
+    parsed = written(rows.withColumn("row", F.xxhash64("message_id", "sent", "text")).mapInArrow(_parse, _PARSED), "parsed-messages")
+    linked = written(parsed.join(_answered(parsed), "row", "left").select("message_id", "sent", "text", "parent_id"), "replies")
     # Each round doubles how far a message sees towards the start of its conversation;
     # those that see it already take no part in later rounds.
     ends = linked.filter("message_id is not null").groupBy("message_id").agg(F.min(F.struct("sent", "parent_id"))["parent_id"].alias("up"))

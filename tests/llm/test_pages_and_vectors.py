@@ -93,6 +93,20 @@ def test_replies_answer_the_latest_equal_message(spark):
     assert [found[k].parent_id for k in ((2, 1), (3, 2), (2, 3))] == [None, 2, 3]
 
 
+def test_partial_quotes_are_linked(spark):
+    # Made-up mail: each reply quotes a part of one message, or parts of several.
+    first = "The hall is booked. Bring chairs.\n\nWho can cook for\ntwenty people? Thanks."
+    rows = [
+        (1, 10, first), (2, 20, "Is there parking? Thanks."), (3, 30, "I can.\n> Who can cook for twenty\n> people?"),
+        (4, 40, "> Bring chairs.\nHow many?\n\nA wrote:\n> Thanks.\nWelcome."), (5, 50, "Me too.\n> twenty people? Thanks."),
+        (6, 60, "Great!\n> I can.\n> > people?"), (7, 70, "Soup?\n>>> Who can cook for twenty people?"), (8, 80, "Yes.\n> Is there parking?\n> Bring chairs. Who can cook for"),
+        (9, 90, "No.\n> nothing like it"),
+    ]
+    found = {r.message_id: r for r in link_quotations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()}
+    assert {i: r.parent_id for i, r in found.items()} == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 3, 7: 1, 8: 1, 9: None}
+    assert found[6].thread_id == 1 and found[6].depth == 2 and found[4].text == "How many?\n\nWelcome."
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, data_dir, folder):
     path = f"{data_dir}/{folder}"
