@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.llm.tables import written
+
 #: Verdict of each rule, by host and path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -41,6 +43,8 @@ EXAMPLES = {
     ),
 }
 _LONGEST_WORD = 20
+#: Example words count as this share of all words of the texts, and as so many in small tables.
+_KNOWN_SHARE, _KNOWN_LEAST = 1e-4, 20
 _NAMES = "[a-z]+"
 
 
@@ -102,7 +106,9 @@ def segment_names(names: DataFrame, texts: DataFrame, known: Sequence[str]) -> D
     """
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_NAMES), F.lit(0))).alias("word"))
     counts = words.filter(f"length(word) between 2 and {_LONGEST_WORD} or word in ('a', 'i')").groupBy("word").count()
-    known_words = names.sparkSession.createDataFrame([(w, 20) for w in sorted(set(known))], "word string, count long")
+    counts = written(counts, "word-counts")
+    amount = max(_KNOWN_LEAST, round(_KNOWN_SHARE * (counts.agg(F.sum("count")).first()[0] or 0)))
+    known_words = names.sparkSession.createDataFrame([(w, amount) for w in sorted(set(known))], "word string, count long")
     counts = counts.unionByName(known_words).groupBy("word").agg(F.sum("count").alias("count"))
     total = counts.agg(F.sum("count")).first()[0]
     starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from epipanel.llm.html_template import main_texts
 from epipanel.llm.neighbours import nearest_vectors
 from epipanel.llm.quotations import link_quotations, split_levels
-from epipanel.llm.url_filters import best_split, url_verdicts
+from epipanel.llm.url_filters import best_split, segment_names, url_verdicts
 
 
 def test_url_rules_and_names(spark):
@@ -26,6 +27,13 @@ def test_url_rules_and_names(spark):
     assert found == urls
 
 
+def test_names_are_split_alike_by_small_and_large_tables(spark):
+    names = spark.createDataFrame([("seolinkspam",)], "name string")
+    for rows in (1, 20_000):
+        texts = spark.range(rows).select(F.repeat(F.lit("the "), 1000).alias("text"))
+        assert segment_names(names, texts, ["seo", "link", "spam"]).first().words == ["seo", "link", "spam"]
+
+
 def test_likeliest_split():
     name = "thesearch"
     words = {(0, 3): 50, (0, 5): 5, (3, 6): 20, (5, 4): 1}
