@@ -15,7 +15,9 @@ A document's set is its distinct runs of five words, each run hashed by one
 
 A pair at similarity 0.75 is missed by step 2 only if no two neighbours among
 the first values of the united sketches are shared by both: about 2 in 100,000
-pairs, and none among sets of up to twenty runs. Hashes stand for the runs
+pairs, and none among sets of up to twenty runs. The limit of step 3 lies five standard
+errors below the threshold, which rejects another 3 in a million; both steps together
+miss about 2 in 100,000 pairs at 0.75, and about 1 in a million at 0.80. Hashes stand for the runs
 themselves; two different ones collide with a chance of 2**-64.
 """
 
@@ -99,8 +101,8 @@ def _estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 
 
 def _loose_links(threshold: float):
-    # Three standard errors below the threshold, for a sketch of SKETCH values.
-    lenient = threshold - 3 * (threshold * (1 - threshold) / SKETCH) ** 0.5
+    # Five standard errors below the threshold, for a sketch of SKETCH values: links are confirmed exactly later on.
+    lenient = threshold - 5 * (threshold * (1 - threshold) / SKETCH) ** 0.5
 
     def run(table: pa.Table) -> pa.Table:
         node = table["node"].to_numpy()

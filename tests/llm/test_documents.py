@@ -57,6 +57,15 @@ def test_near_duplicates_match_all_pairs(docs):
     assert Counter(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("seed", [564, 2257, 2653])
+def test_similar_texts_with_unlike_sketches_are_linked(spark, seed):
+    # 112 of 148 runs are shared, but only 11 of the 24 smallest.
+    one = prose(seed, 134)
+    rows = [(1, " ".join(one)), (2, " ".join([*one[:116], *prose(seed + 100_000, 18)]))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [1, 1]
+
+
 def test_links_over_several_steps():
     # Each set is similar to the next one only.
     sets = [np.arange(i * 10, i * 10 + 100).astype(np.uint64) for i in range(6)] + [np.arange(900, 950).astype(np.uint64)]
