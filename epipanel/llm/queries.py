@@ -89,10 +89,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on the URL of every page; page titles say how common words are."""
+    """Verdict on the URL of every page; the texts of all pages say how common words are."""
     pages = read_table(spark, folder, "pages")
-    titles = pages.select(F.regexp_extract("html", r"(?is)<title[^>]*>([^<]*)", 1).alias("text"))
-    return url_verdicts(pages.select(F.col("page_id").cast("long"), "url"), titles).select(
+    markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+    texts = pages.select(F.regexp_replace("html", markup, " ").alias("text"))
+    return url_verdicts(pages.select(F.col("page_id").cast("long"), "url"), texts).select(
         "page_id", "host", "path", "rule", "verdict", "score"
     )
 

@@ -1,7 +1,7 @@
 """URL filters: rules for hosts and paths, and a naive Bayes verdict on segmented names for all other URLs.
 
 Names such as ``cheappillsonline`` are split into words by unigram Viterbi: of all
-ways to cut a name, the one whose words are likeliest, by how often page titles use
+ways to cut a name, the one whose words are likeliest, by how often page texts use
 them. Multinomial naive Bayes then compares the words of host and path with labelled
 example names. Distinct names are split once, however many URLs hold them.
 """

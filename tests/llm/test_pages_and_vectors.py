@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from epipanel.llm.html_template import main_texts
 from epipanel.llm.neighbours import nearest_vectors
+from epipanel.llm.queries import url_filter
 from epipanel.llm.quotations import link_quotations, split_levels
 from epipanel.llm.url_filters import best_split, segment_names, url_verdicts
 
@@ -34,6 +35,13 @@ def test_names_are_split_alike_by_small_and_large_tables(spark):
         assert segment_names(names, texts, ["seo", "link", "spam"]).first().words == ["seo", "link", "spam"]
 
 
+def test_words_are_counted_in_whole_pages(spark, scratch):
+    html = "<title>The house</title><style>farm {}</style><p>An old farmhouse"
+    pages = spark.createDataFrame([(1, "https://farmhouse.example.org/", html)], "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    assert url_filter(spark, scratch).first().verdict == "allow"
+
+
 def test_likeliest_split():
     name = "thesearch"
     words = {(0, 3): 50, (0, 5): 5, (3, 6): 20, (5, 4): 1}
