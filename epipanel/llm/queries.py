@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm.byte_bpe import decode, default_vocabulary, encode, read_ranks
+from epipanel.llm.decontamination import benchmark_overlap
 from epipanel.llm.html_template import main_texts
 from epipanel.llm.mixing import mix_sources, weighted_targets
 from epipanel.llm.near_duplicates import near_duplicate_groups
 from epipanel.llm.neighbours import nearest_vectors
 from epipanel.llm.repetition import repetition_rules
+from epipanel.llm.resampling import resample
 from epipanel.llm.substring_dedup import remove_repeated_passages
 from epipanel.llm.tables import written
 from epipanel.llm.toxicity import fit_toxicity, toxicity_scores
 from epipanel.llm.url_filters import url_verdicts
+from epipanel.llm.whitening import fit_whitening, on_grid, whitened
 from epipanel.sources.files import read_table
 
 
@@ -102,3 +105,29 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    return benchmark_overlap(docs, read_table(spark, folder, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, favouring those whose words are common in the benchmark."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 directions of largest variance, each scaled to variance one."""
+    vectors = on_grid(read_table(spark, folder, "embeddings"))
+    fitted = fit_whitening(vectors)
+    shares = F.array(*[F.lit(float(x)) for x in fitted.explained]).cast("array<double>")
+    return whitened(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"),
+        F.col("deviation").cast("long"), "whitened", F.get(shares, F.col("at")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )

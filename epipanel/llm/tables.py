@@ -46,6 +46,14 @@ def written(df: DataFrame, label: str, settings: Mapping[str, str] | None = None
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if a column of ``df`` is called so already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bucket_count(amount: int | None, each: int) -> int:
     """Buckets that hold about ``each`` of ``amount`` when values are dealt by hash."""
     return max(1, -(-int(amount or 0) // each))

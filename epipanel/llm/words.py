@@ -26,6 +26,9 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Every ASCII byte that is neither a digit nor a lower-case letter.
+PUNCTUATION = np.arange(256) < 0x80
+PUNCTUATION[[*range(0x30, 0x3A), *range(0x61, 0x7B)]] = False
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -91,11 +94,11 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash the words of texts that lie one after the other in ``data``."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """Find and hash the words of texts that lie one after the other in ``data``; ``gaps`` marks bytes between words."""
     if lower:
         data = LOWER[data]
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -124,7 +127,7 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = stop
 
 
-def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
+def word_chunks(column: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE) -> Iterator[tuple[int, Words]]:
     """Words of a string column in chunks of bounded size, each with the row it starts at."""
     for row, data, offsets in text_chunks(column):
-        yield row, split_words(data, offsets, lower)
+        yield row, split_words(data, offsets, lower, gaps)
