@@ -28,7 +28,7 @@ from epipanel.llm.words import PUNCTUATION, Words, word_chunks
 
 BUCKETS = 10_000
 DIGIT_BITS = 12
-BLOCK_BITS = 13
+BLOCK_BITS = 16
 _LONG_WORD = 64
 # How one byte changes the running CRC-32, from the checksums of single bytes.
 _STEP = np.array([zlib.crc32(bytes([b ^ 0xFF])) for b in range(256)], np.uint32) ^ np.uint32(0xFF000000)
@@ -115,7 +115,7 @@ def _counting_pass(rows: DataFrame, digit: Column) -> DataFrame:
     below = np.cumsum([0, *[r["n"] for r in totals]])[:-1].tolist()
     first = rows.sparkSession.createDataFrame([(r["_digit"], b) for r, b in zip(totals, below, strict=True)], "_digit int, _first long")
     within = F.row_number().over(Window.partitionBy("_digit", "_block").orderBy("place")) - 1
-    placed = dealt.withColumn("_within", within).join(starts.drop("_n"), ["_digit", "_block"]).join(F.broadcast(first), "_digit")
+    placed = dealt.withColumn("_within", within).join(starts.drop("_n").hint("merge"), ["_digit", "_block"]).join(F.broadcast(first), "_digit")
     return placed.withColumn("place", F.col("_first") + F.col("_before") + F.col("_within")).select(*rows.columns)
 
 
