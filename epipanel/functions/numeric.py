@@ -44,14 +44,21 @@ def long_from_text(text: Column, value: Column) -> Column:
 
     Text of at most 15 characters has at most 15 significant digits, so its
     double is exact enough to tell an integral value (``12.0``, ``1e3``)
-    from a fractional one and holds any such integer exactly. Longer text
-    goes through a wide decimal. The expression stays small because several
-    of these run side by side in one generated method.
+    from a fractional one and holds any such integer exactly. In longer text, and
+    where an exponent makes the double 0, the digits themselves say whether a
+    fraction is left. Functions are few and simple because several of these
+    expressions run side by side in one generated method.
     """
-    short = F.when(value == F.floor(value), value.cast("long"))
-    exact = text.try_cast("decimal(38,18)")
-    wide = F.when(exact == F.floor(exact), exact.try_cast("long"))
-    return F.when(_is_decimal_number(text, value), F.when(F.length(text) <= 15, short).otherwise(wide))
+    short = F.when(value == F.floor(value), value.try_cast("long"))
+    parts = F.split(F.lower(text), "e")
+    digits = F.replace(parts[0], F.lit("."), F.lit(""))
+    held = F.rtrim(digits, F.lit("0"))
+    places = F.when(text.contains("."), F.length(F.substring_index(parts[0], ".", -1))).otherwise(F.lit(0))
+    shift = F.coalesce(F.get(parts, F.lit(1)).try_cast("int"), F.lit(0))
+    whole = held.isin("", "+", "-") | (places - shift <= F.length(digits) - F.length(held))
+    wide = F.when(whole, text.try_cast("decimal(38,0)").try_cast("long"))
+    exact = (F.length(text) <= 15) & ((value != 0) | ~F.lower(text).contains("e"))
+    return F.when(_is_decimal_number(text, value), F.when(exact, short).otherwise(wide))
 
 
 def parse_double(c: Column | str) -> Column:
@@ -107,7 +114,7 @@ def exact_ratio(num: Column | str, den: Column | str, multiplier: int, digits: i
     return F.when((d > 0) & n.isNotNull(), F.signum(n) * rounded + F.lit(0.0))
 
 
-def exact_mean(c: Column | str, places: int, input_places: int = 6) -> Column:
+def exact_mean(c: Column | str, places: int, input_places: int = 14) -> Column:
     """Mean of a column, rounded half away from zero to ``places``, computed exactly.
 
     Values are read as decimals with ``input_places`` places (exact for

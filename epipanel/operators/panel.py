@@ -92,7 +92,12 @@ def _window_spec(df: DataFrame, key: str, order: str) -> Window:
 
 
 def _value(c: Column, exact: int | None) -> Column:
-    return c.cast(f"decimal(24,{exact})") if exact is not None else c.cast("double")
+    return c.cast(f"decimal(28,{exact})") if exact is not None else c.cast("double")
+
+
+def _times(count: Column, exact: int | None) -> Column:
+    """A number of rows within a frame, narrow enough to keep all places of a decimal multiplied by it."""
+    return count.cast("decimal(3,0)") if exact is not None else count
 
 
 def _trailing_mean_core(
@@ -135,10 +140,10 @@ def _trailing_mean_core(
         used_before = F.lit(0)
         for j in back:
             take = F.least(F.greatest(k - used_before, F.lit(0)), F.col(f"_m{j}"))
-            prior = prior + F.col(f"_l{i}_{j}") * take
+            prior = prior + F.col(f"_l{i}_{j}") * _times(take, exact.get(n))
             used_before = used_before + F.col(f"_m{j}")
         own = _value(F.col(sources[n]), exact.get(n))
-        rebuilt = (prior + (t + 1) * own) / (k + t + 1)
+        rebuilt = (prior + _times(t + 1, exact.get(n)) * own) / _times(k + t + 1, exact.get(n))
         means[n] = F.when((t == 0) & F.col("_plain"), F.col(f"_avg{i}")).otherwise(rebuilt)
     weight = F.when(t < rows - 1, F.lit(1).cast("long")).otherwise(F.col(_COPIES) - (rows - 1))
     out = framed.withColumns({**means, WEIGHT: weight})
@@ -148,7 +153,7 @@ def _trailing_mean_core(
 def _run_mean(value: Column, rows: int, exact: int | None) -> Column:
     """The mean a copy sees when its whole frame is copies of itself (as rebuilt above)."""
     own = _value(value, exact)
-    return (_value(F.lit(0), exact) + F.lit(rows) * own) / F.lit(rows)
+    return (_value(F.lit(0), exact) + _times(F.lit(rows), exact) * own) / _times(F.lit(rows), exact)
 
 
 def trailing_mean_weighted(
@@ -249,19 +254,3 @@ def mean_of_deltas_weighted(deltas: DataFrame, key: str, order: str, sources: di
     weight = F.when(F.col("_place") == rows, F.col(WEIGHT) - (rows - 1)).otherwise(F.lit(1).cast("long"))
     means = {name: F.avg(source).over(frame) for name, source in sources.items()}
     return placed.withColumns(means).withColumn(WEIGHT, weight).drop("_place")
-
-
-def first_date_where(df: DataFrame, key: str, order: str, condition: Column, out: str = "first_date") -> DataFrame:
-    """Earliest ``order`` value per key on which ``condition`` holds; keys that never meet it have no row."""
-    return df.filter(condition).groupBy(key).agg(F.min(order).alias(out))
-
-
-def peak_row(df: DataFrame, key: str, value: str, order: str, carry: Sequence[str]) -> DataFrame:
-    """The row with the highest ``value`` per key, the earliest ``order`` among ties.
-
-    A per-key aggregate (combined map-side), not a window: one row per key
-    with ``value``, ``order`` and the ``carry`` columns of that row.
-    """
-    ranking = F.struct(F.col(value).alias("v"), (-F.unix_date(F.col(order))).alias("d"))
-    picked = F.struct(*[F.col(c) for c in dict.fromkeys([value, order, *carry])])
-    return df.groupBy(key).agg(F.max_by(picked, ranking).alias("_peak")).select(key, "_peak.*")

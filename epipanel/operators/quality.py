@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,16 +49,20 @@ def check_accepted_values(df: DataFrame, column: str, accepted: Sequence[str], c
     )
 
 
-def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str, count_col: str = "n") -> DataFrame:
+def check_relationships(
+    child: DataFrame, column: str, parent: DataFrame, field: str, count_col: str = "n", weight: str | None = None
+) -> DataFrame:
     """Non-NULL child keys without a parent row, with the number of child rows holding each.
 
+    A row of ``child`` stands for as many rows as its ``weight`` column says, if one is named.
+
     The child keys are counted first, so the anti-join sees one row per
     distinct key rather than every child row.
     """
     keys = (
         child.filter(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("_key"))
-        .agg(F.count(F.lit(1)).alias(count_col))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias(count_col))
     )
     parents = parent.select(F.col(field).alias("_key")).filter(F.col("_key").isNotNull())
     return keys.join(parents, "_key", "left_anti").withColumnRenamed("_key", column)
@@ -122,13 +125,6 @@ def refuse_broken_rows(df: DataFrame, rules: list[Rule], table: str) -> DataFram
     return df.filter(checked.isNull())
 
 
-_VIOLATION_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("rule", T.StringType()),
-    T.StructField("violations", T.LongType()),
-])
-
-
 def count_violations(df: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
     """Offending rows per rule, all rules in one aggregate pass (returns one small row)."""
     row = df.agg(*[F.count_if(r.violation).alias(r.name) for r in rules]).first()
@@ -156,14 +152,6 @@ class LoadRefused(RuntimeError):
         super().__init__(f"load of {table_name} refused: {broken}")
 
 
-def enforce(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> dict[str, int]:
-    """Count violations and raise :class:`LoadRefused` if any rule is broken."""
-    counts = count_violations(df, rules)
-    if any(counts.values()):
-        raise LoadRefused(table_name, counts)
-    return counts
-
-
 def null_profile(df: DataFrame, columns: Sequence[str], total_col: str = "total_rows") -> DataFrame:
     """Row total and NULL count per column, in one pass."""
     return df.agg(
@@ -199,7 +187,3 @@ def approx_load_profile(df: DataFrame, entity: str, date: str, rsd: float = 0.01
         F.min(date).alias("min_date"),
         F.max(date).alias("max_date"),
     )
-
-
-def empty_violations(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], _VIOLATION_SCHEMA)

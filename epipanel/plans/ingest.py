@@ -103,12 +103,13 @@ def stage_table(store: TableStore, name: str, rows: DataFrame, rules, entity: st
     """Write ``rows`` as a snapshot of ``name`` that is not yet current, and check its rules.
 
     Raises :class:`LoadRefused`, with the count per rule, when any rule is
-    broken; the current table is left untouched.
+    broken; the current table is left untouched and the refused rows are deleted.
     """
     location = store.stage(name, rows)
     staged = store.spark.read.parquet(location)
     counts = count_violations(staged, rules)
     if any(counts.values()):
+        store.discard(location)
         raise LoadRefused(name, counts)
     return StagedLoad(store, name, location, entity, counts)
 
@@ -137,7 +138,8 @@ def reload_state_feed(deliveries: list[DataFrame], store: TableStore) -> tuple[D
     """Load deliveries in order; each clean one replaces the table, a refused one changes nothing.
 
     Returns the table after the last delivery and one report per delivery:
-    ``{"delivery": i, "loaded": bool, "violations": {rule: count}}``.
+    ``{"delivery": i, "loaded": bool, "violations": {rule: count}}``. The reports
+    are also stored, one row per delivery and rule, as ``us_state_tracking_deliveries``.
     """
     reports = []
     for i, feed in enumerate(deliveries):
@@ -146,6 +148,9 @@ def reload_state_feed(deliveries: list[DataFrame], store: TableStore) -> tuple[D
             reports.append({"delivery": i, "loaded": True, "violations": result.violations})
         except LoadRefused as refused:
             reports.append({"delivery": i, "loaded": False, "violations": refused.counts})
+    rows = [(r["delivery"], r["loaded"], rule, n) for r in reports for rule, n in r["violations"].items()]
+    schema = "delivery int, loaded boolean, rule string, violations long"
+    store.publish(f"{STATE_TABLE}_deliveries", store.spark.createDataFrame(rows, schema))
     return store.read(STATE_TABLE), reports
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.labels import surrogate_key
 from epipanel.operators import cleaning, quality, reports
 from epipanel.operators.ranking import percent_rank_score as _percent_rank_score
 from epipanel.plans import marts as M
@@ -189,8 +190,9 @@ def _loaded_store(spark, folder, label):
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Load both feeds and the summary; one row count per stored table."""
+    """Load both feeds and the summary, store the countries with most deaths; one row count per stored table."""
     store = _loaded_store(spark, folder, "row-counts")
+    store.publish("top_deaths", reports.top_deaths(store.read(SUMMARY_TABLE)))
     return reports.table_row_counts({name: store.read(name) for name in W.RAW_TABLES})
 
 
@@ -343,7 +345,7 @@ def map_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return M.monthly_spread(M.map_spread(_stg(spark, folder), ordered=False))
+    return M.monthly_spread(M.map_spread_weighted(_stg(spark, folder)), weight=M.WEIGHT)
 
 
 def dim_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,14 +455,16 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Country keys of the daily fact, vaccination impact and wave peaks missing from the dimension."""
     events, dim = _events_and_dim(spark, folder)
+    # The fact has the rows of the panel that the events sum up.
+    fact = events.select(surrogate_key("country_name").alias("country_sk"), "n_rows")
     children = [
-        ("country_daily_fact", M.country_daily_fact(country_daily_enriched(spark, folder))),
-        ("vaccination_impact", M.vaccination_impact(events)),
-        ("wave_peaks", M.wave_peaks(events)),
+        ("country_daily_fact", fact, "n_rows"),
+        ("vaccination_impact", M.vaccination_impact(events), None),
+        ("wave_peaks", M.wave_peaks(events), None),
     ]
     out = None
-    for model, child in children:
-        part = quality.check_relationships(child, "country_sk", dim, "country_sk").select(
+    for model, child, weight in children:
+        part = quality.check_relationships(child, "country_sk", dim, "country_sk", weight=weight).select(
             F.lit(model).alias("model"), "country_sk", "n"
         )
         out = part if out is None else out.unionByName(part)
@@ -469,15 +473,10 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_expression(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows with a negative daily count, one row per failing predicate."""
-    stg = _stg(spark, folder)
-    out = None
-    for column in ("new_cases", "new_deaths"):
-        text = f"{column} >= 0"
-        part = quality.check_expression(stg, F.col(column) >= 0).select(
-            F.lit(text).alias("expression"), "country_name", "report_date", "new_cases", "new_deaths"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    failing = F.array(*[F.when(F.col(c) < 0, F.lit(f"{c} >= 0")) for c in ("new_cases", "new_deaths")])
+    return _stg(spark, folder).select(
+        F.explode(F.array_compact(failing)).alias("expression"), "country_name", "report_date", "new_cases", "new_deaths"
+    )
 
 
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,17 +93,12 @@ def country_daily_fact(enriched: DataFrame) -> DataFrame:
     )
 
 
-# Places kept when per-million rates are averaged exactly (the feed gives 3).
-PER_MILLION_PLACES = 6
+# Places kept when per-million rates are averaged exactly: all that a rate stored as a double can mean.
+PER_MILLION_PLACES = 14
 
 
-def map_spread(stg: DataFrame, ordered: bool = True) -> DataFrame:
-    """Daily spread per country for the map: per-million rates (NULL as 0) and their 7-row mean.
-
-    The mean is taken in decimal arithmetic and rounded half away from zero
-    to 2 dp, so a mean that is exactly halfway rounds the same whatever the
-    summation order.
-    """
+def map_spread_weighted(stg: DataFrame) -> DataFrame:
+    """The rows of :func:`map_spread` as weighted variants, for aggregates."""
     filled = stg.select(
         "country_name", "continent", "report_date",
         F.coalesce("new_cases_per_million", F.lit(0.0)).alias("new_cases_per_million"),
@@ -114,13 +109,21 @@ def map_spread(stg: DataFrame, ordered: bool = True) -> DataFrame:
         filled, "country_name", "report_date", {"new_cases_7d_avg_per_million": "new_cases_per_million"},
         exact={"new_cases_7d_avg_per_million": PER_MILLION_PLACES},
     )
-    spread = expand_weighted(materialize(weighted.drop(NEW_DAY)))
-    out = spread.select(
+    return weighted.select(
         "country_name", "continent", "report_date", "new_cases_per_million", "new_deaths_per_million",
         F.round("new_cases_7d_avg_per_million", 2).cast("double").alias("new_cases_7d_avg_per_million"),
-        "total_cases", "total_deaths", "population",
+        "total_cases", "total_deaths", "population", WEIGHT,
     )
-    return out.orderBy("report_date", "country_name") if ordered else out
+
+
+def map_spread(stg: DataFrame) -> DataFrame:
+    """Daily spread per country for the map: per-million rates (NULL as 0) and their 7-row mean.
+
+    The mean is taken in decimal arithmetic and rounded half away from zero
+    to 2 dp, so a mean that is exactly halfway rounds the same whatever the
+    summation order.
+    """
+    return expand_weighted(materialize(map_spread_weighted(stg))).orderBy("report_date", "country_name")
 
 
 STATE_ENRICHED_COLUMNS = [
@@ -319,20 +322,26 @@ def regional_summary(severity: DataFrame, lookup: DataFrame) -> DataFrame:
     return agg.orderBy(F.col("total_peak_hospitalized").desc_nulls_last(), "region")
 
 
-def monthly_spread(spread: DataFrame, since: dt.date = dt.date(2020, 3, 1)) -> DataFrame:
+def monthly_spread(spread: DataFrame, since: dt.date = dt.date(2020, 3, 1), weight: str | None = None) -> DataFrame:
     """Monthly map frames: mean smoothed and summed daily cases per million, per country and month.
 
+    With ``weight``, a row of ``spread`` stands for as many rows as that column says.
+
     The mean and the sum are taken in exact decimal arithmetic over the
     stored (3 and 2 dp) values, so they do not depend on partitioning.
     """
     kept = spread.filter(F.col("report_date") >= F.lit(since))
+    copies = (F.col(weight) if weight else F.lit(1)).cast("decimal(10,0)")
+
+    def total(column: str) -> Column:
+        return F.sum(F.col(column).cast("decimal(27,14)") * copies)
+
     agg = kept.groupBy("country_name", "continent", year_month("report_date").alias("month")).agg(
-        F.avg(F.col("new_cases_7d_avg_per_million").cast("decimal(30,10)")).alias("_avg"),
-        F.sum(F.col("new_cases_per_million").cast("decimal(30,10)")).alias("_sum"),
+        total("new_cases_7d_avg_per_million").alias("_mean_sum"), total("new_cases_per_million").alias("_sum"), F.sum(copies).alias("_n"),
     )
     return agg.select(
         "country_name", "continent", "month",
-        F.round("_avg", 1).cast("double").alias("avg_cases_per_million"),
+        F.round(F.col("_mean_sum") / F.col("_n"), 1).cast("double").alias("avg_cases_per_million"),
         F.col("_sum").cast("double").alias("total_cases_per_million"),
     ).orderBy("month", "country_name", "continent")
 
@@ -387,6 +396,7 @@ def country_events(weighted: DataFrame, onset: float = ONSET_CASES, threshold: f
         F.first("_cross").alias("crossing_date"),
         F.max_by(peak, ranking).alias("peak"),
         F.max("new_cases_7d_avg").alias("max_mean"),
+        F.sum(WEIGHT).alias("n_rows"),
         F.max(F.when(F.col("report_date") == F.col("_onset"), F.col("new_cases_7d_avg"))).alias("d1"),
         F.max(F.when(F.col("report_date") == day13, F.col("new_cases_7d_avg"))).alias("d14"),
         F.sum(F.when(pre, F.col("new_deaths") * F.col(WEIGHT))).alias("pre_deaths"),
@@ -632,15 +642,3 @@ def pandemic_scorecard(
         "pandemic_tier": bucketize(total, SCORECARD_LADDER),
     }).select(*SCORECARD_COLUMNS)
     return out.orderBy(F.col("pandemic_score").desc_nulls_last(), "country_name")
-
-
-def enriched_schema() -> T.StructType:
-    """Column names and types of the enriched country panel."""
-    long, dbl, s = T.LongType(), T.DoubleType(), T.StringType()
-    types = {
-        "country_name": s, "continent": s, "report_date": T.DateType(), "year_month": s,
-        "new_cases": long, "new_deaths": long, "total_cases": long, "total_deaths": long,
-        "new_cases_7d_avg": dbl, "new_deaths_7d_avg": dbl, "running_cfr_pct": dbl, "vaccinated_pct": dbl,
-        "total_vaccinations": long, "population": long, "gdp_per_capita": dbl, "median_age": dbl,
-    }
-    return T.StructType([T.StructField(c, types[c]) for c in ENRICHED_COLUMNS])

@@ -287,9 +287,9 @@ def full_refresh(country_feed: DataFrame, state_feed: DataFrame, root: str) -> R
     loaded.publish("top_deaths", top_deaths(summary))
     replicated = replicate_tables(loaded, raw)
     report, checks = build_warehouse(raw, marts)
-    frames = M.monthly_spread(marts.read("fct_map_spread"))
+    marts.publish("monthly_spread", M.monthly_spread(marts.read("fct_map_spread")))
     tables = spark.createDataFrame(
         [(name, loaded.row_count(name)) for name in RAW_TABLES] + [(name, marts.row_count(name)) for name in MARTS],
         "table_name string, row_count long",
     )
-    return RefreshResult(tables, loaded.read("row_counts"), loaded.read("top_deaths"), replicated, report, checks, frames)
+    return RefreshResult(tables, loaded.read("row_counts"), loaded.read("top_deaths"), replicated, report, checks, marts.read("monthly_spread"))

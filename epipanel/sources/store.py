@@ -1,7 +1,7 @@
 """Published tables: each write is a new snapshot folder, made current by a publish log.
 
 A table is replaced by writing its new rows to a fresh folder and then
-appending one row to a small publish log. Readers take the latest logged
+appending to a small publish log. Readers take the latest logged
 snapshot of a name. A load that is refused, or a job that dies half way,
 never touches the current snapshot, so a table is never seen empty or partly
 loaded; a rerun publishes an identical snapshot. Older snapshots stay where
@@ -14,7 +14,6 @@ import tempfile
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,24 +55,54 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_publish_log"
+        self._staged: set[str] = set()
+        self._entries: list[str] = []  # files of the log that _current was read from
         self._current: dict[str, str] = {}
 
+    def _path(self, folder: str):
+        """``folder`` and its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _log_entries(self) -> list[str]:
+        files, path = self._path(self._log)
+        names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        return sorted(name for name in names if name.startswith("part-"))
+
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new, not yet current, snapshot of ``name``; return its folder.
 
-        Readers keep seeing the current snapshot until :meth:`commit`. A staged
-        snapshot that fails its checks is never committed and stays behind,
-        unpublished, for inspection.
+        Readers keep seeing the current snapshot until :meth:`commit`; one that
+        fails its checks is removed with :meth:`discard`.
         """
         location = f"{self.root}/{name}/snapshot-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(location)
+        self._staged.add(location)
         return location
 
+    def discard(self, location: str) -> None:
+        """Delete a snapshot that this store object has staged and not committed."""
+        if location not in self._staged:
+            raise ValueError(f"{location} is not a snapshot staged here")
+        files, path = self._path(location)
+        files.delete(path, True)
+        self._staged.remove(location)
+
     def commit(self, name: str, location: str) -> None:
-        """Make a staged snapshot the current one (one appended log row)."""
-        entry = self.spark.createDataFrame([(name, location, time.time_ns())], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log)
-        self._current[name] = location
+        """Make a staged snapshot the current one."""
+        self.commit_all({name: location})
+
+    def commit_all(self, locations: dict[str, str]) -> None:
+        """Make several staged snapshots current together: one file added to the log, so readers see all or none."""
+        now = time.time_ns()
+        before = self._log_entries()
+        rows = self.spark.createDataFrame([(name, at, now) for name, at in locations.items()], _LOG_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self._log)
+        self._staged -= set(locations.values())
+        after = self._log_entries()
+        if before == self._entries and len(after) == len(before) + 1:  # nobody else has published meanwhile
+            self._entries = after
+            self._current.update(locations)
 
     def publish(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the new snapshot of ``name`` and make it current."""
@@ -83,22 +112,13 @@ class TableStore:
 
     def location(self, name: str) -> str | None:
         """Folder of the current snapshot of ``name``, or None if never published."""
-        if name in self._current:
-            return self._current[name]
-        try:
+        entries = self._log_entries()
+        if entries != self._entries:
+            latest = F.max_by("location", F.struct("published_ns", "location")).alias("location")
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-        except AnalysisException:
-            return None
-        latest = (
-            log.filter(F.col("table_name") == name)
-            .orderBy(F.col("published_ns").desc(), F.col("location").desc())
-            .select("location")
-            .first()
-        )
-        if latest is None:
-            return None
-        self._current[name] = latest["location"]
-        return latest["location"]
+            self._current = {r["table_name"]: r["location"] for r in log.groupBy("table_name").agg(latest).collect()}
+            self._entries = entries
+        return self._current.get(name)
 
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
