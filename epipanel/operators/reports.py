@@ -37,6 +37,12 @@ def busiest_location(country: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), "location").limit(1).select("location")
 
 
+def busiest(df: DataFrame, column: str) -> object:
+    """The value of ``column`` that most rows hold (ties: the least), None without rows."""
+    row = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), column).first()
+    return row[column] if row else None
+
+
 def _rows_of(country: DataFrame, entity: str | DataFrame) -> DataFrame:
     if isinstance(entity, str):
         return country.filter(F.col("location") == F.lit(entity))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.labels import surrogate_key
 from epipanel.operators import cleaning, quality, reports
 from epipanel.operators.ranking import percent_rank_score as _percent_rank_score
+from epipanel.plans import analyses
 from epipanel.plans import marts as M
 from epipanel.plans import warehouse as W
 from epipanel.plans.ingest import (
@@ -29,10 +30,12 @@ from epipanel.plans.ingest import (
     reload_state_feed as _reload_state,
     state_feed_rows,
 )
+from epipanel.plans.revisions import merge_state_delivery
 from epipanel.plans.staging import stg_country_daily as _stg_country
 from epipanel.plans.staging import stg_country_summary as _stg_summary
 from epipanel.plans.staging import stg_state_daily as _stg_state
 from epipanel.sources import files
+from epipanel.sources.lookup import LookupTable
 from epipanel.sources.schemas import (
     COUNTRY_DOUBLE_COLUMNS,
     COUNTRY_LONG_COLUMNS,
@@ -174,6 +177,36 @@ def reload_state_feed(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def merge_state_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the first delivery, then the revised one; what the second changed."""
+    store = TableStore(spark, new_run_folder(spark, "merge-state"))
+    merge_state_delivery(_feed(spark, folder, STATE_FEED), store, "first")
+    return merge_state_delivery(_feed(spark, folder, STATE_FEED_REVISED), store, "revised").changes
+
+
+def indexed_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both loaded tables for lookups, then look up each one's busiest entity, busiest date, and both together."""
+    store = TableStore(spark, new_run_folder(spark, "lookup"))
+    loads = [
+        (COUNTRY_TABLE, "location", "total_cases", "total_deaths", _ingest_country(_feed(spark, folder, COUNTRY_FEED), store)),
+        (STATE_TABLE, "state", "positive", "death", _ingest_state(_feed(spark, folder, STATE_FEED), store)),
+    ]
+    out = None
+    for name, entity, cases, deaths, load in loads:
+        table = LookupTable(store, name, entity)
+        table.replace(load.table)
+        busiest = [reports.busiest(table.rows(), column) for column in (entity, "date")]
+        if None in busiest:  # an empty table has nothing to look up
+            busiest = ["", dt.date(1970, 1, 1)]
+        for lookup, wanted in {"entity": busiest[:1], "date": [None, busiest[1]], "both": busiest}.items():
+            found = table.find(*wanted).select(
+                F.lit(name).alias("table_name"), F.lit(lookup).alias("lookup"), F.col(entity).alias("entity"), "date",
+                F.col(cases).alias("cases"), F.col(deaths).alias("deaths"),
+            )
+            out = found if out is None else out.unionByName(found)
+    return out
+
+
 def country_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Load the country feed and rebuild the stored country summary."""
     store = TableStore(spark, new_run_folder(spark, "summary"))
@@ -416,6 +449,23 @@ def mean_cfr_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     return M.mean_cfr_by_continent(_summary(spark, folder))
 
 
+def outcome_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.outcome_correlations(dim_country(spark, folder))
+
+
+def continent_wave_timing(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.continent_wave_timing(_stg(spark, folder))
+
+
+def next_month_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and store the forecast model; the forecast for every country and month."""
+    return analyses.next_month_deaths(_stg(spark, folder), TableStore(spark, new_run_folder(spark, "forecast")))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.forecast_backtest(analyses.country_months(_stg(spark, folder)))
+
+
 # --------------------------------------------------------------------------- checks
 
 

@@ -37,6 +37,8 @@ QUERIES = {
     "stream_country_feed_ingest": _COUNTRY, "check_accepted_values": _COUNTRY, "check_relationships": _COUNTRY,
     "check_not_null": _STATE, "stream_state_feed_ingest": _STATE, "reload_state_feed": _STATE,
     "enforce_constraints": _BOTH, "replicate_tables": _BOTH, "build_warehouse": _BOTH, "full_refresh": _BOTH,
+    "merge_state_revisions": _STATE, "indexed_lookup": _BOTH, "outcome_correlations": _COUNTRY,
+    "continent_wave_timing": _COUNTRY,
     "quality_suite": _BOTH, "summary_reconciliation": _COUNTRY,
 }
 

@@ -69,14 +69,16 @@ class TableStore:
         names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
         return sorted(name for name in names if name.startswith("part-"))
 
-    def stage(self, name: str, df: DataFrame) -> str:
+    def stage(self, name: str, df: DataFrame, *folders: str) -> str:
         """Write ``df`` as a new, not yet current, snapshot of ``name``; return its folder.
 
+        Rows go to one folder per value of the columns ``folders``, if any are named.
+
         Readers keep seeing the current snapshot until :meth:`commit`; one that
         fails its checks is removed with :meth:`discard`.
         """
         location = f"{self.root}/{name}/snapshot-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(location)
+        df.write.mode("errorifexists").partitionBy(*folders).parquet(location)
         self._staged.add(location)
         return location
 
