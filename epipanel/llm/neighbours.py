@@ -5,7 +5,9 @@ inner product is the smallest distance and the triangle inequality holds. Each
 shard's tree splits its vectors by their distance to a vantage point. A search
 leaves out the far side of a split when the query's distance to its border,
 times ``stretch``, is above the distance of the worst neighbour found so far. A
-stretch of one loses nothing; a larger one visits fewer leaves.
+stretch of one loses nothing; a larger one visits fewer leaves. Distances only
+steer the search: candidates are compared by their inner product, ties by id. Each shard
+gives its own vectors equal length, so one very long vector slows down its shard alone.
 """
 
 from __future__ import annotations
@@ -22,9 +24,15 @@ from epipanel.llm.tables import bucket, bucket_count, written
 SHARD_ROWS = 8192
 QUERY_ROWS = 2048
 _LEAF = 128
+#: Candidates kept beyond those asked for, as products summed in another order differ in the last digits.
 _SPARE = 4
 
 
+def longest(vectors: np.ndarray) -> float:
+    """Largest length of any of the vectors."""
+    return float(np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1).max(initial=0)))
+
+
 def build_tree(vectors: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
     """An order of the vectors, and nodes (vantage vector, radius, first, middle, end, inner node, outer node).
 
@@ -57,10 +65,14 @@ def build_tree(vectors: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarra
 def search_tree(
     vectors: np.ndarray, order: np.ndarray, nodes: np.ndarray, limit: float, queries: np.ndarray, k: int, stretch: float
 ) -> np.ndarray:
-    """Rows of the ``k`` nearest vectors of each query (-1 where there are fewer); all queries go down together."""
+    """Rows of the ``k`` vectors of largest inner product with each query, ties to the first rows (-1 where there are fewer).
+
+    All queries go down the tree together.
+    """
     wide, queries = vectors.astype(np.float64), queries.astype(np.float64)
     base = (queries**2).sum(axis=1) + limit**2
-    best, where = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
+    slack = 1e-7 * np.sqrt(base)  # rounding of a distance that is a small difference of large squares
+    best, where = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
 
     def visit(node: int, active: np.ndarray) -> None:
         if not len(active):
@@ -68,17 +80,20 @@ def search_tree(
         vantage, radius, first, middle, end, inner, outer = nodes[node]
         if inner < 0:
             rows = order[int(first) : int(end)]
-            found = np.maximum(0, base[active, None] - 2 * queries[active] @ wide[rows].T)
+            found = queries[active] @ wide[rows].T
             value = np.concatenate((best[active], found), axis=1)
             place = np.concatenate((where[active], np.broadcast_to(rows, found.shape)), axis=1)
-            pick = np.argpartition(value, k - 1, axis=1)[:, :k]
+            edge = -np.partition(-value, k - 1, axis=1)[:, k - 1 : k]
+            turn = np.where(value > edge, -1, np.where(value == edge, place, len(wide)))
+            pick = np.argpartition(turn, k - 1, axis=1)[:, :k]
             best[active], where[active] = np.take_along_axis(value, pick, 1), np.take_along_axis(place, pick, 1)
             return
         border = np.sqrt(np.maximum(0, base[active] - 2 * queries[active] @ wide[int(vantage)])) - radius
         within = border < 0
         visit(int(inner), active[within])
         visit(int(outer), active[~within])
-        reach = stretch * np.abs(border) <= np.sqrt(best[active].max(axis=1))
+        worst = np.sqrt(np.maximum(0, base[active] - 2 * best[active].min(axis=1)))
+        reach = stretch * np.abs(border) <= worst + slack[active]
         visit(int(inner), active[~within & reach])
         visit(int(outer), active[within & reach])
 
@@ -90,20 +105,18 @@ def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
 
 
-def _index(limit: float):
-    def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("first")
-        vectors = _matrix(table["vector"], len(table)).astype(np.float32)
-        order, nodes = build_tree(vectors, limit)
-        ids = table["ids"].combine_chunks()
-        return pa.table({
-            "size": table["size"][:1], "shard": table["shard"][:1], "vectors": pa.array([vectors.tobytes()], pa.binary()),
-            "tree_order": pa.array([order.tobytes()], pa.binary()), "nodes": pa.array([nodes.tobytes()], pa.binary()),
-            "ids": pa.array([ids.flatten().to_numpy().astype(np.int64).tobytes()], pa.binary()),
-            "id_counts": pa.array([ids.value_lengths().to_numpy().astype(np.int64).tobytes()], pa.binary()),
-        })
-
-    return run
+def _index(table: pa.Table) -> pa.Table:
+    table = table.combine_chunks().sort_by("first")
+    vectors = _matrix(table["vector"], len(table)).astype(np.float32)
+    limit = longest(vectors)
+    order, nodes = build_tree(vectors, limit)
+    ids = table["ids"].combine_chunks()
+    return pa.table({
+        "size": table["size"][:1], "shard": table["shard"][:1], "vectors": pa.array([vectors.tobytes()], pa.binary()),
+        "longest": pa.array([limit]), "tree_order": pa.array([order.tobytes()], pa.binary()), "nodes": pa.array([nodes.tobytes()], pa.binary()),
+        "ids": pa.array([ids.flatten().to_numpy().astype(np.int64).tobytes()], pa.binary()),
+        "id_counts": pa.array([ids.value_lengths().to_numpy().astype(np.int64).tobytes()], pa.binary()),
+    })
 
 
 def _pack(table: pa.Table) -> pa.Table:
@@ -113,7 +126,7 @@ def _pack(table: pa.Table) -> pa.Table:
     })
 
 
-def _search(limit: float, k: int, stretch: float):
+def _search(k: int, stretch: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
@@ -123,7 +136,7 @@ def _search(limit: float, k: int, stretch: float):
                 starts = np.concatenate(([0], np.cumsum(counts)))
                 nodes = np.frombuffer(r["nodes"], np.float64).reshape(-1, 7)
                 width = min(len(vectors), k + 1 + _SPARE)
-                found = search_tree(vectors, np.frombuffer(r["tree_order"], np.int64), nodes, limit, queries, width, stretch)
+                found = search_tree(vectors, np.frombuffer(r["tree_order"], np.int64), nodes, r["longest"], queries, width, stretch)
                 query, rank = np.nonzero(found >= 0)
                 row = found[query, rank]
                 # The same sum in the same order for every pair, so that equal vectors tie exactly.
@@ -162,18 +175,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, stretch
     distinct = valid(vectors).withColumn("place", place).filter(F.col("place") <= k + 1)
     distinct = distinct.groupBy("vector", "size").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     distinct = written(distinct.withColumn("first", F.col("ids")[0]), "distinct-vectors")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    amount, limit = distinct.agg(F.count(F.lit(1)), F.max(length)).first()
-    shards = bucket_count(amount, SHARD_ROWS)
-    limit = float(limit or 0.0)
+    shards = bucket_count(distinct.count(), SHARD_ROWS)
     index = distinct.withColumn("shard", bucket(shards, "first")).groupBy("size", "shard").applyInArrow(
-        _index(limit), "size int, shard int, vectors binary, tree_order binary, nodes binary, ids binary, id_counts binary"
+        _index, "size int, shard int, vectors binary, longest double, tree_order binary, nodes binary, ids binary, id_counts binary"
     )
     asked = written(valid(queries), "queries")
     blocks = asked.groupBy("size", bucket(bucket_count(asked.count(), QUERY_ROWS), "vec_id").alias("block"))
     blocks = blocks.applyInArrow(_pack, "size int, query_ids binary, queries binary")
     # Every block of queries meets every shard's tree, one pair at a time.
     blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    found = index.join(blocks, ["size", "shard"]).mapInArrow(_search(limit, k, stretch), "query_id long, vec_id long, score double")
+    found = index.join(blocks, ["size", "shard"]).mapInArrow(_search(k, stretch), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from epipanel.llm.html_template import main_texts
+from epipanel.llm.html_template import main_text, main_texts
 from epipanel.llm.neighbours import nearest_vectors
 from epipanel.llm.queries import url_filter
 from epipanel.llm.quotations import link_quotations, split_levels
@@ -62,6 +64,43 @@ def test_page_text_without_template(spark):
     )
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<body class='has-sidebar'><p>A", "A"), ("<main class='comments-open'><p>A</p></main>", "A"), ("<div class='social-science'><p>A</div>", "A"),
+    ("<form id=page><div class=menu>m</div><p>Article</form>", "Article"), ("<div class=widget><p>A</div>", "A"),
+    ("<div class='post-comments'>c</div><p>A<div class='ad-300'>x</div>", "A"), ("<div class=related><article>t</article></div><article>A</article>", "A"),
+    ("<p data-x='hidden'>A<p hidden>b", "A"), ("<p title='5 > 4'>A</p><p class=\"x>B</p>", "A\nB"),
+])
+def test_names_never_hide_the_article(html, text):
+    assert main_text(html) == text
+
+
+def test_template_alone_finds_the_text(spark):
+    # Made-up pages whose tags and classes say nothing; a paragraph and a heading of the article stand on every page.
+    def page(i: int, k: int) -> str:
+        own = f"<h2>Story {i}</h2><p>It begins {i}.</p><h3>Background</h3><p>The same on all pages.</p><p>It ends {i}.</p>"
+        box = f"<article>{own}<p>Always here.</p></article>" if k else own
+        return f"<div><p>Start</p><p>Contact</p></div><div>{box}</div><div><p>All rights reserved</p></div>"
+
+    rows = [(i, f"http://{k}.example/{i}", page(i, k)) for i in range(7) for k in (0, 1)]
+    rows += [(100 + i, "http://0.example/copy", page(0, 0)) for i in range(30)]  # copies do not make a template
+    found = {(r.page_id, r.url[7]): r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "Story {0}\nIt begins {0}.\nBackground\nThe same on all pages.\nIt ends {0}."
+    for i in range(7):
+        assert found[i, "0"] == story.format(i)
+        assert found[i, "1"] == story.format(i) + "\nAlways here."
+    assert all(found[100 + i, "0"] == story.format(0) for i in range(30))
+
+
+@pytest.mark.parametrize("piece", ["<a \"", "<a \"'>", "</b>", "<script ", "<!--", "<div>", "<i></b>", "&"])
+def test_long_broken_pages_take_linear_time(piece):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        main_text(piece * n)
+        return time.process_time() - start
+
+    assert seconds(80_000) < 40 * max(seconds(8_000), 0.01)  # quadratic time would be 100 times as long
+
+
 @pytest.mark.parametrize("stretch", [1.0, 1.5])
 def test_neighbours_match_brute_force(spark, stretch):
     draw = np.random.default_rng(3)
@@ -83,6 +122,22 @@ def test_neighbours_match_brute_force(spark, stretch):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_ties_and_one_long_vector(spark):
+    draw = np.random.default_rng(5)
+    small = draw.integers(-2, 3, size=(2000, 6)).astype(np.float32)
+    unit = draw.normal(size=(2000, 6))
+    unit = (unit / np.linalg.norm(unit, axis=1)[:, None]).astype(np.float32)
+    unit[77] *= 1e8
+    for vectors in (small, unit):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+        found = nearest_vectors(table, table.filter("vec_id % 100 = 0"), 20, 1.0).orderBy("query_id", "rank").collect()
+        wide, valid = vectors.astype(np.float64), (vectors != 0).any(axis=1)
+        for q in range(0, 2000, 100):
+            order = np.lexsort((np.arange(2000), -(wide * wide[q]).sum(axis=1)))
+            expected = [i for i in order if i != q and valid[i]][:20] if valid[q] else []
+            assert [r.vec_id for r in found if r.query_id == q] == expected
+
+
 def test_quoted_mail_becomes_conversations(spark):
     # A made-up exchange; the last message answers the second one.
     rows = [
