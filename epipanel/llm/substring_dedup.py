@@ -218,7 +218,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     """
     block = (length + 1) // 2
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    rows = docs.drop("n_words", "n_removed").withColumn("_row", F.xxhash64("doc_id", "text"))
+    kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
+    others = [F.col(f"`{c}`") for c in kept if c.lower() not in ("doc_id", "text")]
+    # One column for all others, so that their names can't clash with those used here.
+    rows = docs.select("doc_id", "text", F.struct(*others or [F.lit(0)]).alias("others")).withColumn("_row", F.xxhash64("doc_id", "text"))
     bundled = rows.withColumn("_bundle", bucket(bucket_count(size, _BUNDLE_BYTES), "_row"))
     texts = bundled.select("doc_id", "text", "_row", "_bundle")
     shares = 1 << (bucket_count(size, _SHARE_BYTES) - 1).bit_length()
@@ -227,6 +230,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     runs = texts.groupBy("_bundle").cogroup(hits.groupBy("bundle")).applyInArrow(_extend(block, length, shares), _ENTRIES)
     confirmed = written(runs.groupBy("share").applyInArrow(_earlier, _ANSWERS), "confirmed-runs")
     result = rows.drop("_row").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
-    return bundled.groupBy("_bundle").cogroup(hits.unionByName(confirmed).groupBy("bundle")).applyInArrow(
+    left = bundled.groupBy("_bundle").cogroup(hits.unionByName(confirmed).groupBy("bundle")).applyInArrow(
         _remove(block, length, result.columns), result.schema
     )
+    own = [c if c.lower() in ("doc_id", "text") else F.col(f"others.`{c}`") for c in kept]
+    return left.select(*own, "n_words", "n_removed")

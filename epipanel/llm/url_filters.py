@@ -21,28 +21,39 @@ from epipanel.llm.tables import written
 #: Verdict of each rule, by host and path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Labelled example names that the verdicts are learnt from.
+#: Words that names of unwanted and of ordinary sites are made of, a line for each kind of site.
 EXAMPLES = {
     "block": (
-        "cheap pills online", "buy cheap viagra", "discount pharmacy pills", "spam farm", "link farm", "seo link spam",
-        "free casino bonus", "online casino slots", "poker betting odds", "sports betting bonus", "xxx porn videos",
-        "free porn cams", "adult sex cams", "hot escort dating", "replica watches sale", "fake luxury replica",
-        "payday loans fast cash", "easy money fast", "crypto doubler profit", "win free prize", "cracked software warez",
-        "free keygen download", "torrent movies free", "weight loss miracle pills", "spam mail blast", "click bait farm",
-        "ads track clicks", "ad tracker pixel", "adult content videos",
+        "casino poker roulette blackjack slots slot jackpot bet bets betting bookie bookmaker gamble gambling wager odds bingo lottery lotto win",
+        "porn porno xxx sex sexy adult erotic erotica nude nudes naked cams webcam hentai fetish escort escorts milf hookup",
+        "dating singles hot flirt affair hookups brides nearyou",
+        "viagra cialis pills pill pharmacy pharma meds steroids painkillers tramadol xanax prescription cheap",
+        "payday loan loans cash advance instant debt credit fast easy money rich quick income",
+        "replica replicas fake counterfeit knockoff rolex handbags outlet luxury watches",
+        "crack cracks cracked keygen warez torrent torrents serial nulled pirate hack hacks cheats",
+        "spam spammer link links backlinks seo farm traffic clicks click bait followers likes boost",
+        "ad ads adserver adserve track tracker trackers tracking pixel popup popunder affiliate banner",
+        "malware phishing virus trojan botnet exploit",
+        "prize prizes winner giveaway claim free gift reward voucher iphone",
+        "miracle weight loss detox slimming keto fat burner",
+        "doubler invest profit profits forex binary options pump signals coin",
     ),
     "allow": (
-        "news daily report", "science journal articles", "university research library", "city government services",
-        "public health information", "history museum archive", "cooking recipes kitchen", "garden plants guide",
-        "travel blog stories", "music review magazine", "open source project docs", "programming tutorial guide",
-        "local weather forecast", "school education lessons", "football club results", "book reviews author",
-        "photo art gallery", "family doctor clinic", "community forum questions", "technology blog posts",
-        "language dictionary words", "film festival program", "animal rescue shelter", "bicycle repair workshop",
-        "national park trails", "economy business report",
-        "parents help center", "job offers career", "church choir concerts",
+        "news daily times post herald tribune gazette journal report press media today weekly",
+        "science research university college institute academy school education learn learning course courses student teacher",
+        "government city county council public service services library parliament police court law",
+        "health hospital clinic doctor medical care dental nurse",
+        "history museum archive heritage art arts gallery photo photos photography design",
+        "recipe recipes cooking kitchen food bakery restaurant coffee wine garden gardening farm plants",
+        "travel hotel hotels flights flight cheap tour tours guide map maps trail park",
+        "music band radio film films movie movies theatre concert festival book books author poetry",
+        "code coding camp software developer programming open source free docs project data tech technology computer",
+        "weather forecast climate energy water nature wildlife animal animals dog cat bird",
+        "sport sports football soccer tennis running cycling club league team",
+        "bank insurance market business company jobs career shop store furniture",
+        "family kids parents baby home house church community forum blog wiki help",
     ),
 }
-_LONGEST_WORD = 20
 #: Example words count as this share of all words of the texts, and as so many in small tables.
 _KNOWN_SHARE, _KNOWN_LEAST = 1e-4, 20
 _NAMES = "[a-z]+"
@@ -74,12 +85,14 @@ def best_split(name: str, words: Mapping[tuple[int, int], int], total: int) -> l
 
     Unknown words are possible, but ten times less likely with each letter.
     """
-    best = [(0.0, 0)]
+    ending: dict[int, list[tuple[int, int]]] = {}
+    for (start, length), count in words.items():
+        ending.setdefault(start + length, []).append((start, count))
+    best, unknown = [(0.0, 0)], (0.0, 0)  # unknown: the best start of an unknown word, wherever it ends
     for end in range(1, len(name) + 1):
-        best.append(max(
-            (best[start][0] + log(words.get((start, end - start), 10.0 ** (1 - end + start)) / total), start)
-            for start in range(max(0, end - _LONGEST_WORD), end)
-        ))
+        found = [(best[start][0] + log(count / total), start) for start, count in ending.get(end, ())]
+        best.append(max([(unknown[0] + (1 - end) * log(10) - log(total), unknown[1]), *found]))
+        unknown = max(unknown, (best[end][0] + end * log(10), end))
     cuts, at = [], len(name)
     while at:
         cuts.append(name[best[at][1] : at])
@@ -105,22 +118,23 @@ def segment_names(names: DataFrame, texts: DataFrame, known: Sequence[str]) -> D
     Only pieces of names that occur as words are looked at, found by a join of both.
     """
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_NAMES), F.lit(0))).alias("word"))
-    counts = words.filter(f"length(word) between 2 and {_LONGEST_WORD} or word in ('a', 'i')").groupBy("word").count()
+    counts = words.filter("length(word) > 1 or word in ('a', 'i')").groupBy("word").count()
     counts = written(counts, "word-counts")
     amount = max(_KNOWN_LEAST, round(_KNOWN_SHARE * (counts.agg(F.sum("count")).first()[0] or 0)))
     known_words = names.sparkSession.createDataFrame([(w, amount) for w in sorted(set(known))], "word string, count long")
     counts = counts.unionByName(known_words).groupBy("word").agg(F.sum("count").alias("count"))
-    total = counts.agg(F.sum("count")).first()[0]
+    # One number per length that words have.
+    total, lengths = counts.agg(F.sum("count"), F.sort_array(F.collect_set(F.length("word")))).first()
     starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
-    longest = F.least(F.lit(_LONGEST_WORD), F.length("name") - F.col("start") + 1)
-    pieces = starts.select("name", "start", F.explode(F.sequence(F.lit(1), longest)).alias("length"))
+    fitting = F.filter(F.lit(lengths), lambda n: n <= F.length("name") - F.col("start") + 1)
+    pieces = starts.select("name", "start", F.explode(fitting).alias("length"))
     pieces = pieces.select("name", (F.col("start") - 1).alias("start"), F.substring("name", F.col("start"), F.col("length")).alias("word"))
     found = pieces.join(counts, "word").groupBy("name").agg(F.collect_list(F.struct("start", "word", "count")).alias("found"))
     every = names.join(found, "name", "left").withColumn("found", F.coalesce("found", F.array().cast("array<struct<start:int,word:string,count:bigint>>")))
     return every.mapInArrow(_split(total), "name string, words array<string>")
 
 
-def word_weights(examples: Mapping[str, Sequence[str]], smoothing: float = 1.0) -> tuple[dict[str, float], float]:
+def word_weights(examples: Mapping[str, Sequence[str]], smoothing: float = 0.2) -> tuple[dict[str, float], float]:
     """For each example word, the log of how much likelier it makes ``block``; and the same for an unknown word."""
     counts = {label: Counter(" ".join(names).split()) for label, names in examples.items()}
     size = len(set(counts["block"]) | set(counts["allow"])) + 1
@@ -138,23 +152,26 @@ def url_verdicts(
     The longest fitting rule decides; without one, ``block`` needs a positive score: ``prior``,
     the log odds of a URL without words, plus the weights of all words of host and
     path. A null URL, or one without ``://``, has an empty host and path. ``texts`` has a
-    column ``text`` that word frequencies are counted in. Columns of the added names are replaced.
+    column ``text`` that word frequencies are counted in. Columns of the added names are replaced,
+    all others kept; repeated rows are judged alike.
     """
     host, path = split_url(F.col("url"))
-    rows = pages.drop("rule", "score", "verdict").withColumns({"host": host, "path": path})
+    added = ("host", "path", "score", "rule", "verdict")
+    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c.lower() not in added])
+    rows = pages.select(row.alias("row"), host.alias("host"), path.alias("path"))
     # Numbers don't count as words, so URLs that differ in them only are scored once.
-    rows = rows.withColumn("_names", F.regexp_extract_all(F.lower(F.concat_ws("/", "host", "path")), F.lit(_NAMES), F.lit(0)))
-    distinct = rows.select("_names").distinct()
-    names = distinct.select(F.explode("_names").alias("name")).distinct()
+    rows = rows.withColumn("names", F.regexp_extract_all(F.lower(F.concat_ws("/", "host", "path")), F.lit(_NAMES), F.lit(0)))
+    distinct = rows.select("names").distinct()
+    names = distinct.select(F.explode("names").alias("name")).distinct()
     weights, unknown = word_weights(examples)
     words = segment_names(names, texts, list(weights))
     table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
     weight = F.aggregate("words", F.lit(0.0), lambda total, w: total + F.coalesce(F.element_at(table, w), F.lit(unknown)))
-    scored = distinct.select("_names", F.explode("_names").alias("name")).join(words.select("name", weight.alias("weight")), "name")
-    scored = scored.groupBy("_names").agg(F.sum("weight").alias("weight"))
-    result = rows.join(scored, "_names", "left").withColumns({
+    scored = distinct.select("names", F.explode("names").alias("name")).join(words.select("name", weight.alias("weight")), "name")
+    scored = scored.groupBy("names").agg(F.sum("weight").alias("weight"))
+    result = rows.join(scored, "names", "left").withColumns({
         "score": F.coalesce("weight", F.lit(0.0)) + prior, "rule": matching_rule(F.col("host"), F.col("path"), list(rules)),
     })
     by_rule = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule"))
     verdict = F.coalesce(by_rule, F.when(F.col("score") > 0, "block").otherwise("allow"))
-    return result.withColumn("verdict", verdict).drop("_names", "weight")
+    return result.withColumn("verdict", verdict).select("row.*", *added)
