@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.dates import year_month
 from epipanel.functions.labels import surrogate_key
 from epipanel.operators import cleaning, quality, reports
 from epipanel.operators.ranking import percent_rank_score as _percent_rank_score
-from epipanel.plans import analyses
+from epipanel.plans import analyses, drift
 from epipanel.plans import marts as M
 from epipanel.plans import warehouse as W
 from epipanel.plans.ingest import (
@@ -30,6 +31,7 @@ from epipanel.plans.ingest import (
     reload_state_feed as _reload_state,
     state_feed_rows,
 )
+from epipanel.plans.refresh import build_country_tables, refresh_country_tables
 from epipanel.plans.revisions import merge_state_delivery
 from epipanel.plans.staging import stg_country_daily as _stg_country
 from epipanel.plans.staging import stg_country_summary as _stg_summary
@@ -263,6 +265,15 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return result.tables
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build from the reports up to the end of 2025, then refresh from the whole feed; the scorecard with rows added per country."""
+    store = TableStore(spark, new_run_folder(spark, "incremental"))
+    feed = _feed(spark, folder, COUNTRY_FEED)
+    build_country_tables(feed.filter(F.col("date") <= "2025-12-31"), store)
+    added = refresh_country_tables(feed, store)
+    return store.read("fct_pandemic_scorecard").join(added, "country_name", "left").na.fill(0, ["new_rows"])
+
+
 # --------------------------------------------------------------------------- files
 
 
@@ -342,6 +353,15 @@ def load_profile(spark: SparkSession, folder: str) -> DataFrame:
     return country.unionByName(state)
 
 
+def load_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Take each month of the country table as a load: profile all but the last, then that one, and report drifts."""
+    store = TableStore(spark, new_run_folder(spark, "drift"))
+    rows = _ingest_country(_feed(spark, folder, COUNTRY_FEED), store).table.withColumn("load_month", year_month("date"))
+    last = rows.agg(F.max("load_month")).first()[0]
+    drift.record_loads(rows.filter(F.col("load_month") < last), "load_month", store)
+    return drift.record_loads(rows.filter(F.col("load_month") == last), "load_month", store)
+
+
 def approx_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_load_profile(country_rows(spark, folder), "location", "date")
 

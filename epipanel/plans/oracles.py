@@ -10,6 +10,7 @@ as views named ``epi_daily``, ``state_feed`` and ``state_feed_revised``.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _COUNTRY = ["country_rows"]
@@ -37,7 +38,7 @@ QUERIES = {
     "stream_country_feed_ingest": _COUNTRY, "check_accepted_values": _COUNTRY, "check_relationships": _COUNTRY,
     "check_not_null": _STATE, "stream_state_feed_ingest": _STATE, "reload_state_feed": _STATE,
     "enforce_constraints": _BOTH, "replicate_tables": _BOTH, "build_warehouse": _BOTH, "full_refresh": _BOTH,
-    "merge_state_revisions": _STATE, "indexed_lookup": _BOTH, "outcome_correlations": _COUNTRY,
+    "incremental_refresh": _COUNTRY, "merge_state_revisions": _STATE, "indexed_lookup": _BOTH, "outcome_correlations": _COUNTRY,
     "continent_wave_timing": _COUNTRY,
     "quality_suite": _BOTH, "summary_reconciliation": _COUNTRY,
 }
@@ -54,7 +55,7 @@ def _strip_comments(text: str) -> str:
 def query_sql(name: str) -> str:
     """The complete DuckDB statement for one query."""
     shared = [_strip_comments(_read(base)).strip() for base in QUERIES[name]]
-    body = _read(name).strip()
+    body = re.sub(r"\{(\w+)\}", lambda m: _read(m[1]).strip(), _read(name).strip())  # {query}: the SQL of another one
     return f"WITH {', '.join(shared)}\n{body}" if shared else body
 
 

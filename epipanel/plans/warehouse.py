@@ -168,6 +168,51 @@ def quality_suite(models: dict[str, DataFrame], checks: list[Check] | None = Non
 _SPREAD_SOURCE = "_cases_per_million_filled"
 
 
+def daily_panel(stg: DataFrame) -> DataFrame:
+    """The country panel with all trailing means, as weighted variants: one window pass for the three of them."""
+    panel = stg.withColumn(_SPREAD_SOURCE, F.coalesce("new_cases_per_million", F.lit(0.0)))
+    weighted = trailing_mean_weighted(panel, "country_name", "report_date", {
+        "new_cases_7d_avg": "new_cases", "new_deaths_7d_avg": "new_deaths",
+        "new_cases_7d_avg_per_million": _SPREAD_SOURCE,
+    }, exact={"new_cases_7d_avg_per_million": M.PER_MILLION_PLACES})
+    return M.with_enrichment(weighted)
+
+
+def daily_marts(weighted: DataFrame) -> dict[str, DataFrame]:
+    """The marts with a row per country and report, from the stored panel."""
+    rows = expand_weighted(weighted.drop(NEW_DAY))
+    return {
+        "fct_country_daily": M.country_daily_fact(rows.select(*M.ENRICHED_COLUMNS)),
+        "fct_map_spread": rows.select(
+            "country_name", "continent", "report_date",
+            F.col(_SPREAD_SOURCE).alias("new_cases_per_million"),
+            F.coalesce("new_deaths_per_million", F.lit(0.0)).alias("new_deaths_per_million"),
+            F.round("new_cases_7d_avg_per_million", 2).cast("double").alias("new_cases_7d_avg_per_million"),
+            "total_cases", "total_deaths", "population",
+        ),
+    }
+
+
+def publish_country_marts(marts: TableStore) -> None:
+    """Publish every mart that has a row per country or compares countries, from the stored country events."""
+    events = marts.read("int_country_events")
+    marts.publish("dim_country", M.dim_from_events(events))
+    dim = marts.read("dim_country")
+    marts.publish("fct_wave_peaks", M.wave_peaks(events))
+    marts.publish("fct_continent_summary", M.continent_summary(dim))
+    marts.publish("fct_gdp_outcomes", M.gdp_outcomes(dim))
+    marts.publish("fct_wave_response_speed", M.wave_response_speed(events, dim))
+    marts.publish("fct_early_warning_signals", M.early_warning_signals(events, dim))
+    marts.publish("fct_vaccination_impact", M.vaccination_impact(events))
+    marts.publish("fct_country_vulnerability_index", M.vulnerability_index(dim))
+    vulnerability = marts.read("fct_country_vulnerability_index")
+    marts.publish("fct_pandemic_scorecard", M.pandemic_scorecard(
+        dim, vulnerability, marts.read("fct_wave_response_speed"),
+        marts.read("fct_early_warning_signals"), marts.read("fct_vaccination_impact"),
+    ))
+    marts.publish("fct_vulnerability_validation", M.vulnerability_validation(dim, vulnerability))
+
+
 def build_warehouse(raw: TableStore, marts: TableStore) -> tuple[DataFrame, DataFrame]:
     """Build staging views and the fifteen marts from the raw layer; run the declared checks.
 
@@ -185,53 +230,20 @@ def build_warehouse(raw: TableStore, marts: TableStore) -> tuple[DataFrame, Data
     stg_state.createOrReplaceTempView("stg_state_daily")
     stg_summary.createOrReplaceTempView("stg_country_summary")
 
-    # One window pass over the country panel for all three trailing means.
-    panel = stg.withColumn(_SPREAD_SOURCE, F.coalesce("new_cases_per_million", F.lit(0.0)))
-    weighted = trailing_mean_weighted(panel, "country_name", "report_date", {
-        "new_cases_7d_avg": "new_cases", "new_deaths_7d_avg": "new_deaths",
-        "new_cases_7d_avg_per_million": _SPREAD_SOURCE,
-    }, exact={"new_cases_7d_avg_per_million": M.PER_MILLION_PLACES})
-    weighted = M.with_enrichment(weighted)
-    marts.publish("int_country_daily", weighted)
+    marts.publish("int_country_daily", daily_panel(stg))
     weighted = marts.read("int_country_daily")
-
-    daily_rows = expand_weighted(weighted.drop(NEW_DAY))
-    enriched = daily_rows.select(*M.ENRICHED_COLUMNS)
-    marts.publish("fct_country_daily", M.country_daily_fact(enriched))
-    marts.publish("fct_map_spread", daily_rows.select(
-        "country_name", "continent", "report_date",
-        F.col(_SPREAD_SOURCE).alias("new_cases_per_million"),
-        F.coalesce("new_deaths_per_million", F.lit(0.0)).alias("new_deaths_per_million"),
-        F.round("new_cases_7d_avg_per_million", 2).cast("double").alias("new_cases_7d_avg_per_million"),
-        "total_cases", "total_deaths", "population",
-    ))
-
+    for name, rows in daily_marts(weighted).items():
+        marts.publish(name, rows)
     marts.publish("int_country_events", M.country_events(weighted))
-    events = marts.read("int_country_events")
-    marts.publish("dim_country", M.dim_from_events(events))
-    dim = marts.read("dim_country")
+    publish_country_marts(marts)
 
     marts.publish("dim_date", M.dim_date(spark))
-    marts.publish("fct_wave_peaks", M.wave_peaks(events))
-    marts.publish("fct_continent_summary", M.continent_summary(dim))
-    marts.publish("fct_gdp_outcomes", M.gdp_outcomes(dim))
 
     marts.publish("int_state_daily", M.state_daily_enriched(stg_state))
     state_daily = marts.read("int_state_daily")
     marts.publish("fct_us_state_severity", M.state_severity(state_daily))
     marts.publish("fct_us_regional_summary", M.regional_summary(marts.read("fct_us_state_severity"), M.region_lookup(spark)))
 
-    marts.publish("fct_wave_response_speed", M.wave_response_speed(events, dim))
-    marts.publish("fct_early_warning_signals", M.early_warning_signals(events, dim))
-    marts.publish("fct_vaccination_impact", M.vaccination_impact(events))
-    marts.publish("fct_country_vulnerability_index", M.vulnerability_index(dim))
-    vulnerability = marts.read("fct_country_vulnerability_index")
-    marts.publish("fct_pandemic_scorecard", M.pandemic_scorecard(
-        dim, vulnerability, marts.read("fct_wave_response_speed"),
-        marts.read("fct_early_warning_signals"), marts.read("fct_vaccination_impact"),
-    ))
-    marts.publish("fct_vulnerability_validation", M.vulnerability_validation(dim, vulnerability))
-
     for name in MARTS:
         marts.register_view(name)
     report = spark.createDataFrame(
@@ -239,8 +251,8 @@ def build_warehouse(raw: TableStore, marts: TableStore) -> tuple[DataFrame, Data
     )
     models = {
         "stg_country_daily": stg, "stg_state_daily": stg_state, "stg_country_summary": stg_summary,
-        "country_daily_enriched": enriched, "state_daily_enriched": state_daily,
-        "dim_country": dim, "dim_date": marts.read("dim_date"),
+        "country_daily_enriched": weighted, "state_daily_enriched": state_daily,
+        "dim_country": marts.read("dim_country"), "dim_date": marts.read("dim_date"),
         "country_daily_fact": marts.read("fct_country_daily"),
         "continent_summary": marts.read("fct_continent_summary"),
         "vaccination_impact": marts.read("fct_vaccination_impact"),
@@ -248,7 +260,7 @@ def build_warehouse(raw: TableStore, marts: TableStore) -> tuple[DataFrame, Data
         "state_severity": marts.read("fct_us_state_severity"),
         "wave_peaks": marts.read("fct_wave_peaks"),
         "map_spread": marts.read("fct_map_spread"),
-        "vulnerability_index": vulnerability,
+        "vulnerability_index": marts.read("fct_country_vulnerability_index"),
         "wave_response_speed": marts.read("fct_wave_response_speed"),
         "early_warning_signals": marts.read("fct_early_warning_signals"),
     }

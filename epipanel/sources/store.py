@@ -13,6 +13,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,9 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/epipanel-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_AND = "\n"  # between the folders of a table that rows were added to
+
+
 class TableStore:
     """Named Parquet tables under ``root``, replaced by publishing new snapshots."""
 
@@ -56,6 +61,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_publish_log"
         self._staged: set[str] = set()
+        self._together: dict[str, str] | None = None  # what is published inside ``together``
         self._entries: list[str] = []  # files of the log that _current was read from
         self._current: dict[str, str] = {}
 
@@ -96,11 +102,14 @@ class TableStore:
 
     def commit_all(self, locations: dict[str, str]) -> None:
         """Make several staged snapshots current together: one file added to the log, so readers see all or none."""
+        if self._together is not None:
+            self._together.update(locations)
+            return
         now = time.time_ns()
         before = self._log_entries()
         rows = self.spark.createDataFrame([(name, at, now) for name, at in locations.items()], _LOG_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(self._log)
-        self._staged -= set(locations.values())
+        self._staged.difference_update(*[at.split(_AND) for at in locations.values()])
         after = self._log_entries()
         if before == self._entries and len(after) == len(before) + 1:  # nobody else has published meanwhile
             self._entries = after
@@ -112,8 +121,39 @@ class TableStore:
         self.commit(name, location)
         return location
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to ``name`` and return them; its earlier rows are neither read nor written again."""
+        location = self.stage(name, df)
+        self.commit_added(name, location)
+        return self.spark.read.parquet(location)
+
+    def commit_added(self, name: str, location: str) -> None:
+        """Make a staged snapshot current in addition to the rows of ``name`` so far."""
+        current = self.location(name)
+        self.commit(name, location if current is None else current + _AND + location)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """What is published inside becomes current at once at the end, or not at all if anything fails.
+
+        This store reads it before that; others don't.
+        """
+        self._together = {}
+        try:
+            yield
+            published, self._together = self._together, None
+            self.commit_all(published)
+        except BaseException:
+            for location in {part for at in (self._together or {}).values() for part in at.split(_AND)} & self._staged:
+                self.discard(location)
+            raise
+        finally:
+            self._together = None
+
     def location(self, name: str) -> str | None:
-        """Folder of the current snapshot of ``name``, or None if never published."""
+        """Folder of the current snapshot of ``name``, or None if never published; several ones, a line each, after additions."""
+        if self._together and name in self._together:
+            return self._together[name]
         entries = self._log_entries()
         if entries != self._entries:
             latest = F.max_by("location", F.struct("published_ns", "location")).alias("location")
@@ -130,7 +170,7 @@ class TableStore:
         location = self.location(name)
         if location is None:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
-        return self.spark.read.parquet(location)
+        return self.spark.read.parquet(*location.split(_AND))
 
     def register_view(self, name: str) -> DataFrame:
         """Make the current rows of ``name`` readable by name in this session."""
