@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import year_month
+from epipanel.functions.labels import INCOME_LADDER, INCOME_UNKNOWN, bucketize
 from epipanel.functions.numeric import exact_ratio
 from epipanel.operators.panel import materialize
 from epipanel.operators.ranking import mean_ranks
@@ -85,6 +86,36 @@ def continent_wave_timing(stg: DataFrame, weeks: int = WAVE_WEEKS) -> DataFrame:
     )
 
 
+def outcome_cube(stg: DataFrame) -> DataFrame:
+    """Cases and deaths by continent, income bucket and quarter, with every subtotal; NULL stands for all of a column.
+
+    Each country becomes one row a period before it is counted into the subtotals, so that its population
+    counts once in each.
+    """
+    attributes = ["continent", "population", "gdp_per_capita"]
+    by_quarter = stg.groupBy("country_name", F.year("report_date").alias("year"), F.quarter("report_date").alias("quarter")).agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"), *[F.max(c).alias(c) for c in attributes]
+    )
+    whole = Window.partitionBy("country_name")
+    known = by_quarter.withColumns({c: F.max(c).over(whole) for c in attributes})
+    known = known.withColumn("income_bucket", bucketize("gdp_per_capita", INCOME_LADDER, INCOME_UNKNOWN))
+    every = F.lit(None)
+    year, quarter = F.col("year"), F.col("quarter")
+    periods = F.array(*[F.struct(y.cast("int").alias("year"), q.cast("int").alias("quarter")) for y, q in ((year, quarter), (year, every), (every, every))])
+    of_country = ["country_name", "continent", "income_bucket", "population"]
+    rows = known.withColumn("_period", F.explode(periods)).groupBy(*of_country, "_period.year", "_period.quarter").agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")
+    )
+    groups = F.array(*[
+        F.struct(c.cast("string").alias("continent"), b.cast("string").alias("income_bucket"))
+        for c in (F.col("continent"), every) for b in (F.col("income_bucket"), every)
+    ])
+    return rows.withColumn("_group", F.explode(groups)).groupBy("_group.continent", "_group.income_bucket", "year", "quarter").agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
+        F.count(F.lit(1)).alias("n_countries"), F.sum("population").alias("population"),
+    )
+
+
 def country_months(stg: DataFrame) -> DataFrame:
     """Per country and month: coverage reached, deaths per million, those of the next month, income and age.
 

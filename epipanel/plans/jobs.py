@@ -477,6 +477,13 @@ def continent_wave_timing(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.continent_wave_timing(_stg(spark, folder))
 
 
+def outcome_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the table of outcomes with all subtotals."""
+    store = TableStore(spark, new_run_folder(spark, "cube"))
+    store.publish("outcome_cube", analyses.outcome_cube(_stg(spark, folder)))
+    return store.read("outcome_cube")
+
+
 def next_month_deaths(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the forecast model; the forecast for every country and month."""
     return analyses.next_month_deaths(_stg(spark, folder), TableStore(spark, new_run_folder(spark, "forecast")))

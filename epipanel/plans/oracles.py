@@ -39,7 +39,7 @@ QUERIES = {
     "check_not_null": _STATE, "stream_state_feed_ingest": _STATE, "reload_state_feed": _STATE,
     "enforce_constraints": _BOTH, "replicate_tables": _BOTH, "build_warehouse": _BOTH, "full_refresh": _BOTH,
     "incremental_refresh": _COUNTRY, "merge_state_revisions": _STATE, "indexed_lookup": _BOTH, "outcome_correlations": _COUNTRY,
-    "continent_wave_timing": _COUNTRY,
+    "continent_wave_timing": _COUNTRY, "outcome_cube": _COUNTRY,
     "quality_suite": _BOTH, "summary_reconciliation": _COUNTRY,
 }
 
