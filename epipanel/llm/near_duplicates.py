@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.tables import EARLY_JOIN_FILTER, bucket, bucket_count, connected_components, in_blocks, runs, spread, written
+from epipanel.llm.tables import EARLY_JOIN_FILTER, bucket, bucket_count, linked_components, runs, spread, written
 from epipanel.llm.words import Words, mix, word_chunks
 
 SKETCH = 24
@@ -175,12 +175,13 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, block: int = BLOCK) -> DataFrame:
     """Group documents that are linked, directly or over others, by similar word sets.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words
     are compared with A-Z in lower case. Two documents are linked if
-    100 * (shared shingles) >= ``percent`` * (shingles in either).
+    100 * (shared shingles) >= ``percent`` * (shingles in either). A task compares
+    about ``block`` documents of a group at a time, whatever the group's size.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (smallest ``doc_id`` of the group), ``kept`` (``doc_id`` equals
@@ -204,25 +205,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
         _postings, "key long, node long, n_shingles long, sketch binary"
     )
     lists = bucket_count(classes.count() * LISTS, _POSTINGS_EACH)
-    loose = (
-        in_blocks(postings, "key", "node", BLOCK)
-        .groupBy(bucket(lists, "key", "part_i", "part_j").alias("bucket"))
-        .applyInArrow(_loose_links(percent / 100), "u long, v long")
-    )
-    grouped = connected_components(loose, "loose-groups")
+    grouped = linked_components(postings, "key", _loose_links(percent / 100), lists, block, "loose-groups")
     members = written(classes.join(grouped, "node").select("row", "node", "component"), "members")
     # Always true: Spark filters the other side of a join early only if this side has a comparison.
     wanted = members.filter("component <= node")
     texts = rows.join(wanted, "row").dropDuplicates(["node"]).select("component", "node", "text")
     texts = written(texts, "member-texts", EARLY_JOIN_FILTER)
     groups = bucket_count(texts.agg(F.sum(F.octet_length("text"))).first()[0], _MEMBER_BYTES_EACH)
-    links = written(
-        in_blocks(texts, "component", "node", BLOCK)
-        .groupBy(bucket(groups, "component", "part_i", "part_j").alias("bucket"))
-        .applyInArrow(_confirm(size, percent), "u long, v long"),
-        "links",
-    )
-    final = connected_components(links, "groups")
+    final = linked_components(texts, "component", _confirm(size, percent), groups, block, "groups")
     named = classes.join(final, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     result = profiles.join(named.join(smallest, "component").select("node", "component_id"), "node", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,29 +65,6 @@ def bucket(count: int, *keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
 
 
-def in_blocks(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
-    """Add ``part_i`` and ``part_j`` so that any two members of a key meet in some (key, part_i, part_j).
-
-    A key with up to ``block`` rows has one part. The members of a larger one
-    are dealt to slots of about ``block`` rows, and every pair of slots is a
-    part, so no task holds more than two slots and no pair of rows is lost.
-    The list of large keys is written first: Spark then broadcasts it only if
-    its measured size is below the session's limit.
-    """
-    large = written(
-        rows.groupBy(key).count().filter(F.col("count") > block)
-        .select(key, F.ceil(F.col("count") / block).cast("int").alias("_slots")),
-        "large-keys",
-    )
-    slot = F.pmod(F.xxhash64(F.lit(7), member), F.col("_slots")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("_slots") - 1), lambda k: k != F.col("_slot"))
-    pairs = F.transform(others, lambda k: F.struct(F.least("_slot", k).alias("i"), F.greatest("_slot", k).alias("j")))
-    alone = F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))
-    dealt = rows.join(large, key, "left").withColumn("_slot", slot)
-    dealt = dealt.withColumn("_part", F.explode(F.when(F.col("_slots").isNull(), alone).otherwise(pairs)))
-    return dealt.select(*rows.columns, F.col("_part.i").alias("part_i"), F.col("_part.j").alias("part_j"))
-
-
 def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that brings equal keys together, and where each run of equal keys starts (and the end)."""
     order = np.lexsort(keys[::-1])
@@ -147,3 +125,67 @@ def connected_components(edges: DataFrame, label: str = "components") -> DataFra
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )
+
+
+#: Members of a large key that are compared with all others of it in the first pass, on average.
+_GUIDES = 8
+
+
+def linked_components(
+    rows: DataFrame, key: str, link: Callable[[pa.Table], pa.Table], buckets: int, block: int, label: str
+) -> DataFrame:
+    """(node, component) for nodes that are linked, directly or over others, with a node of the same ``key``.
+
+    ``link`` gets whole parts of keys, each with its own ``part_i`` and
+    ``part_j``, and returns edges (u, v) that connect what is linked within a part.
+
+    A key with up to ``block`` rows is one part. The rows of a larger one are
+    dealt to slots of about ``block`` rows, and a few of them go to every slot, so
+    that what belongs together is mostly connected after one pass with about one
+    copy of each row. Then only pairs outside a key's largest component are left:
+    its other rows meet all slots in a second pass. No pair is lost, and no part
+    holds more than about two slots.
+    """
+    def edges(parts: DataFrame) -> DataFrame:
+        dealt = parts.withColumn("_part", F.explode("_parts")).select(*rows.columns, "_part.part_i", "_part.part_j")
+        return dealt.groupBy(bucket(buckets, key, "part_i", "part_j").alias("bucket")).applyInArrow(link, "u long, v long")
+
+    def parts_of(i: Column, j: Column) -> Column:
+        return F.struct(F.least(i, j).cast("int").alias("part_i"), F.greatest(i, j).cast("int").alias("part_j"))
+
+    # Written first: Spark then broadcasts the list of large keys only if its measured size allows it.
+    large = written(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block), "large-keys")
+    slots = F.ceil(F.col("_n") / block)
+    guide = F.pmod(F.xxhash64(F.lit(11), "node"), F.col("_n")) < _GUIDES
+    mine = F.pmod(F.xxhash64(F.lit(7), "node"), slots)
+    slot = F.when(F.col("_n").isNull(), F.array(F.lit(0))).when(guide, F.sequence(F.lit(0), slots - 1)).otherwise(F.array(mine))
+    first = rows.join(large, key, "left").withColumn("_parts", F.transform(slot, lambda k: parts_of(k, k)))
+    links = written(edges(first), f"{label}-links")
+    found = connected_components(links, label)
+    if large.isEmpty():
+        return found
+
+    groups = found.withColumnRenamed("component", "_group")
+    held = rows.join(large, key).select(key, "node").join(groups, "node", "left")
+    held = written(held.select(key, "node", F.coalesce("_group", "node").alias("_group")), "held")
+    sizes = held.groupBy(key, "_group").agg(F.count(F.lit(1)).alias("_size"))
+    main = sizes.groupBy(key).agg(F.max(F.struct("_size", "_group")).alias("_main"), F.sum("_size").alias("_all"))
+    others = F.col("_all") - F.col("_main._size")
+    left = written(
+        main.filter(others > 0)
+        .select(key, F.col("_main._group").alias("_main"), F.ceil(others / block).alias("_rest"),
+                F.ceil(F.col("_main._size") / block).alias("_slots")),
+        "unfinished-keys",
+    )
+    if left.isEmpty():
+        return found
+    # Slots below _rest hold the rows outside the largest component; they meet every slot, the other slots only them.
+    outside = F.col("_group") != F.col("_main")
+    slot = F.pmod(F.xxhash64(F.lit(7), "node"), F.when(outside, F.col("_rest")).otherwise(F.col("_slots")))
+    slot = F.when(outside, slot).otherwise(slot + F.col("_rest"))
+    until = F.when(outside, F.col("_rest") + F.col("_slots")).otherwise(F.col("_rest")) - 1
+    partners = F.filter(F.sequence(F.lit(0), F.col("_until")), lambda k: k != F.col("_slot"))
+    placed = held.join(left, key).select(key, "node", slot.alias("_slot"), until.alias("_until")).distinct()
+    placed = placed.select(key, "node", F.transform(partners, lambda k: parts_of(k, F.col("_slot"))).alias("_parts"))
+    more = edges(rows.join(placed, [key, "node"]))
+    return connected_components(links.unionByName(more), label)

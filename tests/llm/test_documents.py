@@ -66,6 +66,27 @@ def test_similar_texts_with_unlike_sketches_are_linked(spark, seed):
     assert [r.component_id for r in found] == [1, 1]
 
 
+def test_large_groups_are_compared_in_parts(spark):
+    # A group of near copies, one of which ties in a chain that leads away from them, and texts that share a passage only.
+    base, chain = prose(8, 120), prose(9, 120)
+    near = [[*base[: i % 110], f"other{i}", *base[i % 110 + 1 :]] for i in range(60)]
+    away = [[*base[k * 8 :], *chain[: k * 8]] for k in range(12)]
+    apart = [[*base[:70], *prose(100 + i, 70)] for i in range(20)]
+    rows = [(i, " ".join(t)) for i, t in enumerate([*near, *away, *apart])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = [shingles(t) for _, t in rows]
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 20
+    for block in (3, 25):
+        found = near_duplicate_groups(docs, block=block).collect()
+        assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_links_over_several_steps():
     # Each set is similar to the next one only.
     sets = [np.arange(i * 10, i * 10 + 100).astype(np.uint64) for i in range(6)] + [np.arange(900, 950).astype(np.uint64)]
