@@ -51,6 +51,7 @@ from epipanel.sources.schemas import (
 from epipanel.operators.panel import materialize
 from epipanel.sources.store import TableStore, new_run_folder
 from epipanel.streaming import ingest as streams
+from epipanel.streaming import panel as streamed_panel
 
 COUNTRY_FEED = "epi_daily"
 STATE_FEED = "state_feed"
@@ -312,6 +313,14 @@ def stream_state_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table")
 
 
+def stream_country_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed country feed into the panel with its seven-row means, and read the panel."""
+    run = new_run_folder(spark, "stream-panel")
+    source = streams.country_stream_source(spark, folder, f"{COUNTRY_FEED}.parquet")
+    streamed_panel.stream_country_panel(source, f"{run}/panel", f"{run}/checkpoint").awaitTermination()
+    return streamed_panel.read_country_panel(spark, f"{run}/panel")
+
+
 # --------------------------------------------------------------------------- reports
 
 
