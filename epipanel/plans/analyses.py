@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import year_month
 from epipanel.functions.labels import INCOME_LADDER, INCOME_UNKNOWN, bucketize
-from epipanel.functions.numeric import exact_ratio
+from epipanel.functions.numeric import exact_ratio, round_half_away
 from epipanel.operators.panel import materialize
 from epipanel.operators.ranking import mean_ranks
 from epipanel.operators.regression import LinearModel, correlation, least_squares, moments
@@ -189,3 +189,33 @@ def forecast_backtest(months: DataFrame, since: str = "2022-01") -> DataFrame:
     return rows.groupBy("year_month").agg(F.count(F.lit(1)).alias("n_countries"), *[e.alias(n) for n, e in errors.items()]).select(
         "year_month", "n_countries", "error_with_coverage", "error_without_coverage", "error_no_change"
     )
+
+
+def state_surges(stg_state: DataFrame, share: float = 0.5, gap_days: int = 14) -> DataFrame:
+    """Each state's surges of patients in hospital, and how many states were in one at its peak.
+
+    A state's load is the mean over the latest seven dates with a value. It is in a surge
+    while its load is at least ``share`` of its greatest one; pauses of up to ``gap_days`` days don't end a surge.
+    Rows of one state and date count as one, with the greatest value.
+    """
+    known = stg_state.filter("currently_hospitalized is not null")
+    daily = known.groupBy("state_code", "report_date").agg(F.max("currently_hospitalized").alias("patients"))
+    state = Window.partitionBy("state_code")
+    in_order = state.orderBy("report_date")
+    loads = daily.withColumn("load", F.avg("patients").over(in_order.rowsBetween(-6, 0)))
+    high = loads.withColumn("most", F.max("load").over(state)).filter((F.col("load") > 0) & (F.col("load") >= share * F.col("most")))
+    starts = F.datediff("report_date", F.lag("report_date").over(in_order)) > gap_days
+    surges = (
+        high.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int"))
+        .withColumn("surge", F.sum("starts").over(in_order))
+        .groupBy("state_code", "surge")
+        .agg(F.min("report_date").alias("surge_start"), F.max("report_date").alias("surge_end"),
+             F.max(F.struct("load", F.negative(F.unix_date("report_date")).alias("earliest"))).alias("peak"))
+        .select("state_code", "surge_start", "surge_end", F.date_from_unix_date(F.negative("peak.earliest")).alias("peak_date"),
+                round_half_away("peak.load", 2).alias("peak_hospitalized"))
+    )
+    # One row per surge and day, counted before the join: no surge is compared with every other one.
+    days = surges.select(F.explode(F.sequence("surge_start", "surge_end")).alias("peak_date"))
+    return surges.join(days.groupBy("peak_date").agg(F.count(F.lit(1)).alias("states_in_surge")), "peak_date").select(
+        "state_code", "surge_start", "surge_end", "peak_date", "peak_hospitalized", "states_in_surge"
+    )

@@ -390,6 +390,10 @@ def state_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     return M.state_daily_trend(stg_state_daily(spark, folder))
 
 
+def state_surges(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.state_surges(stg_state_daily(spark, folder))
+
+
 def country_weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return M.country_weekly_rollup(_stg(spark, folder))
 

@@ -35,7 +35,8 @@ QUERIES = {
     "load_profile": _BOTH, "table_row_counts": _BOTH,
     "conform_columns": [], "drop_aggregate_rows": [], "parse_dates": [], "sink_json": [],
     "clip_negative": _COUNTRY, "export_normalize": _COUNTRY, "latest_rows": _COUNTRY, "sink_csv": _COUNTRY,
-    "stream_country_feed_ingest": _COUNTRY, "stream_country_panel": _COUNTRY, "check_accepted_values": _COUNTRY, "check_relationships": _COUNTRY,
+    "stream_country_feed_ingest": _COUNTRY, "stream_country_panel": _COUNTRY,
+    "state_surges": _STATE, "check_accepted_values": _COUNTRY, "check_relationships": _COUNTRY,
     "check_not_null": _STATE, "stream_state_feed_ingest": _STATE, "reload_state_feed": _STATE,
     "enforce_constraints": _BOTH, "replicate_tables": _BOTH, "build_warehouse": _BOTH, "full_refresh": _BOTH,
     "incremental_refresh": _COUNTRY, "merge_state_revisions": _STATE, "indexed_lookup": _BOTH, "outcome_correlations": _COUNTRY,

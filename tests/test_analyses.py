@@ -46,6 +46,19 @@ def test_waves_of_two_continents(spark):
                      ("Asia", 10): (25500.0, 7), ("Europe", 20): (3000.0, 10), ("Asia", 30): (500.0, 10)}
 
 
+def test_surges_of_two_states(spark):
+    def rows(state, loads, start=dt.date(2020, 3, 1)):
+        return [(state, start + dt.timedelta(days=i), n) for i, n in loads.items()]
+
+    # Values 20 days apart start a new surge, 14 days apart they don't; a state without patients has none.
+    data = rows("A", {0: 100, 14: 100, 34: 100}) + rows("A", {0: 40, 60: None}) + rows("B", {30: 8, 40: 6}) + rows("C", {0: 0})
+    found = analyses.state_surges(spark.createDataFrame(data, "state_code string, report_date date, currently_hospitalized long"))
+    day = {n: dt.date(2020, 3, 1) + dt.timedelta(days=n) for n in range(61)}
+    assert sorted(map(tuple, found.collect())) == [
+        ("A", day[0], day[14], day[0], 100.0, 1), ("A", day[34], day[34], day[34], 100.0, 2), ("B", day[30], day[40], day[30], 8.0, 1),
+    ]
+
+
 def test_least_squares_of_merged_groups_equals_one_fit(spark):
     random = np.random.default_rng(4)
     x = random.normal(size=(300, 3)) * [1, 1000, 0.01] + [5, 1e6, 0]
