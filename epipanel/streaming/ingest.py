@@ -53,10 +53,15 @@ def stream_state_feed(stream: DataFrame, target: str, checkpoint: str, available
     return _run(stg_state_daily(rows), target, checkpoint, available_now)
 
 
+def _landed(folder: str, file_name: str | None) -> str:
+    """Pattern of the landed files: all in ``folder``, or those named ``file_name``, be it one file or a folder of files."""
+    # As a pattern, a single file may be the path of a stream, which otherwise must be a folder.
+    return f"{folder.rstrip('/')}/{{{file_name}}}" if file_name else folder
+
+
 def country_stream_source(spark: SparkSession, folder: str, file_name: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Streaming read of landed country feed files (all text columns) in ``folder``."""
-    options = {"pathGlobFilter": file_name} if file_name else {}
-    return read_feed_stream(spark, folder, COUNTRY_FEED_SCHEMA, fmt, options)
+    """Streaming read of landed country feed files (all text columns) in ``folder``, or only what is named ``file_name`` there."""
+    return read_feed_stream(spark, _landed(folder, file_name), COUNTRY_FEED_SCHEMA, fmt)
 
 
 def state_stream_source(spark: SparkSession, folder: str, file_name: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from compare import assert_rows_equal
 from epipanel.operators.quality import LoadRefused
+from epipanel.plans import jobs
 from epipanel.plans.ingest import country_feed_rows, ingest_country_feed, ingest_state_feed, reload_state_feed
 from epipanel.plans.staging import stg_state_daily
 from epipanel.sources import files
+from epipanel.sources.files import read_table
 from epipanel.sources.schemas import COUNTRY_FEED_COLUMNS, COUNTRY_TABLE_SCHEMA, STATE_FEED_SCHEMA
 from epipanel.sources.store import TableStore
 from epipanel.streaming import ingest as streams
@@ -111,3 +113,10 @@ def test_state_stream_matches_batch_staging(spark, scratch, data_dir):
 
     expected = stg_state_daily(state_feed_rows(feed)).collect()
     assert_rows_equal(spark.read.parquet(f"{scratch}/t").collect(), expected, context="state stream")
+
+
+def test_country_stream_reads_a_table_of_several_files(spark, scratch, data_dir):
+    feed = read_table(spark, f"{data_dir}/sf0.001", "epi_daily")
+    feed.repartition(3).write.parquet(f"{scratch}/epi_daily.parquet")
+    got = jobs.stream_country_feed_ingest(spark, scratch)
+    assert_rows_equal(got.collect(), country_feed_rows(feed).collect(), context="stream of several files")
