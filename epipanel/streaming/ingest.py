@@ -65,6 +65,5 @@ def country_stream_source(spark: SparkSession, folder: str, file_name: str | Non
 
 
 def state_stream_source(spark: SparkSession, folder: str, file_name: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Streaming read of landed state tracker files in ``folder``."""
-    options = {"pathGlobFilter": file_name} if file_name else {}
-    return read_feed_stream(spark, folder, STATE_FEED_SCHEMA, fmt, options)
+    """Streaming read of landed state tracker files in ``folder``, or only what is named ``file_name`` there."""
+    return read_feed_stream(spark, _landed(folder, file_name), STATE_FEED_SCHEMA, fmt)

@@ -120,3 +120,10 @@ def test_country_stream_reads_a_table_of_several_files(spark, scratch, data_dir)
     feed.repartition(3).write.parquet(f"{scratch}/epi_daily.parquet")
     got = jobs.stream_country_feed_ingest(spark, scratch)
     assert_rows_equal(got.collect(), country_feed_rows(feed).collect(), context="stream of several files")
+
+
+def test_state_stream_reads_a_table_of_several_files(spark, scratch, data_dir):
+    feed = read_table(spark, f"{data_dir}/sf0.001", "state_feed")
+    feed.repartition(3).write.parquet(f"{scratch}/state_feed.parquet")
+    got = jobs.stream_state_feed_ingest(spark, scratch)
+    assert_rows_equal(got.collect(), jobs.stg_state_daily(spark, scratch).collect(), context="state stream of several files")
