@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import parse_iso_date, parse_yyyymmdd
 from epipanel.functions.labels import INCOME_LADDER, INCOME_UNKNOWN, bucketize, surrogate_key
-from epipanel.functions.numeric import clip_below, exact_ratio, fill_and_floor, parse_double, parse_long, round_half_away
+from epipanel.functions.numeric import (
+    _read_once,
+    clip_below,
+    double_from_text,
+    exact_ratio,
+    fill_and_floor,
+    long_from_text,
+    parse_double,
+    parse_long,
+    round_half_away,
+)
 
 
 def test_number_text(spark):
@@ -58,3 +68,20 @@ def test_income_buckets_and_key(spark):
     assert [r.b for r in got] == ["Unknown", "Low income", "Lower-middle", "Upper-middle", "High income"]
     key = spark.createDataFrame([("Spain",)], "c string").select(surrogate_key("c").alias("k")).first().k
     assert key == "907eba32d950bfab68227fd7ea22999b"
+
+
+def test_plain_numbers_and_dates_do_not_need_the_longer_way(spark):
+    """Every form, plain or not, reads as the careful parser reads it."""
+    texts = [
+        "5 .0", "+5.0", "-0.0", ".0", "-.0", "5.", "1.2.0", "1e3.0", "1E3", "12345678901234567.0", "9223372036854775807.0",
+        "9223372036854775808", "-9223372036854775808", "0x10", "\x7f12.0", "12.00", "+", "/5", "0012", "\t5.0",
+    ]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    careful_long, careful_double = _read_once("t", long_from_text), _read_once("t", double_from_text)
+    got = rows.select("t", parse_long("t").alias("l"), careful_long.alias("cl"), parse_double("t").alias("d"), careful_double.alias("cd")).collect()
+    assert [(r.t, r.l, r.d) for r in got] == [(r.t, r.cl, r.cd) for r in got]
+    assert {r.t: r.l for r in got}["12345678901234567.0"] == 12345678901234567
+
+    dates = ["2021-01-05", "2021-1-05", "12021-1-05", "2021-01-5 ", "2021-02-30", "2021-1-5T1"]
+    read = spark.createDataFrame([(t,) for t in dates], "t string").select(parse_iso_date("t").alias("d")).collect()
+    assert [r.d for r in read] == [dt.date(2021, 1, 5)] + [None] * 5
