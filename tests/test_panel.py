@@ -76,3 +76,14 @@ def test_deltas_with_copies(spark, chunk):
     expected = [("NY", D0, None), ("NY", D0 + dt.timedelta(days=1), -10), ("NY", D0 + dt.timedelta(days=2), 25)]
     expected += [("NY", D0 + dt.timedelta(days=2), 0)] * 4 + [("CA", D0, None)] + [("CA", D0, 0)] * 5
     assert_rows_equal(got, expected, context="deltas")
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_one_window_function_per_mean(spark):
+    """The window's work per row must not grow with the length of the frame."""
+    df = spark.createDataFrame([("A", D0, 1)], "k string, d date, v long")
+    plan = _plan(trailing_mean_weighted(df, "k", "d", {"m": "v"}))
+    assert plan.count("windowspecdefinition") <= 2
