@@ -85,3 +85,16 @@ def test_plain_numbers_and_dates_do_not_need_the_longer_way(spark):
     dates = ["2021-01-05", "2021-1-05", "12021-1-05", "2021-01-5 ", "2021-02-30", "2021-1-5T1"]
     read = spark.createDataFrame([(t,) for t in dates], "t string").select(parse_iso_date("t").alias("d")).collect()
     assert [r.d for r in read] == [dt.date(2021, 1, 5)] + [None] * 5
+
+
+def test_exact_ratio_of_numbers_of_any_size(spark):
+    pairs = [(1, 3), (2, 3), (-2, 3), (10**12, 7), (10**17, 3 * 10**15), (2**63 - 1, 2**63 - 1), (5, 2**62), (0, 9), (4, 0), (None, 3)]
+    got = spark.createDataFrame(pairs, "n long, d long").select(exact_ratio("n", "d", 100, 4).alias("q")).collect()
+
+    def exact(n, d):
+        if n is None or d <= 0:
+            return None
+        size = (2 * abs(n) * 10**6 + d) // (2 * d)
+        return float(size if n >= 0 else -size) / 10**4
+
+    assert [r.q for r in got] == [exact(n, d) for n, d in pairs]
