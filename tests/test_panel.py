@@ -8,7 +8,7 @@ import random
 import pytest
 
 from compare import assert_rows_equal
-from epipanel.operators.panel import delta_rows, expand_weighted, trailing_mean_rows, trailing_mean_weighted
+from epipanel.operators.panel import delta_rows, expand_weighted, sum_up_days, trailing_mean_rows, trailing_mean_weighted
 
 D0 = dt.date(2020, 3, 1)
 
@@ -87,3 +87,16 @@ def test_one_window_function_per_mean(spark):
     df = spark.createDataFrame([("A", D0, 1)], "k string, d date, v long")
     plan = _plan(trailing_mean_weighted(df, "k", "d", {"m": "v"}))
     assert plan.count("windowspecdefinition") <= 2
+
+
+def test_days_are_counted_without_exchanging_each_of_them(spark):
+    rows = [("A", label, D0 + dt.timedelta(days=i), i) for i in range(300) for label in ("x", "y")] * 2
+    rows += [("B", None, None, 5), ("C", "x", dt.date(1969, 12, 31), None), ("C", "x", dt.date(1970, 1, 1), None)]
+    df = spark.createDataFrame(rows, "k string, label string, d date, v long")
+    got = sum_up_days(df, ["k"], "d", {"top": "v"}, labels=["label"]).select(
+        "k", "label", "top", "first_reported_date", "last_reported_date", "days_with_data")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("A", "y", 299, D0, D0 + dt.timedelta(days=299), 300), ("B", None, 5, None, None, 0),
+        ("C", "x", None, dt.date(1969, 12, 31), dt.date(1970, 1, 1), 2),
+    ]
+    assert "distinct" not in _plan(got)
