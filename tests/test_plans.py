@@ -38,3 +38,9 @@ def test_country_events_add_no_shuffle_after_the_window(spark, data_dir):
     text = plan_text(events)
     # One exchange collapses copies, one partitions the window; the events aggregate reuses it.
     assert text.count("Exchange hashpartitioning") == 2, f"{text.count('Exchange hashpartitioning')} exchanges"
+
+
+def test_label_checks_do_not_parse_the_counts_a_second_time(spark, data_dir):
+    text = plan_text(jobs.check_accepted_values(spark, f"{data_dir}/sf0.001"))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert scans and not any("new_cases" in line for line in scans)
