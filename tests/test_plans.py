@@ -40,6 +40,13 @@ def test_country_events_add_no_shuffle_after_the_window(spark, data_dir):
     assert text.count("Exchange hashpartitioning") == 2, f"{text.count('Exchange hashpartitioning')} exchanges"
 
 
+def test_enriched_panel_leaves_out_columns_that_it_does_not_return(spark, data_dir):
+    from epipanel.plans import marts as M
+
+    panel = M.country_daily_weighted(jobs._stg(spark, f"{data_dir}/sf0.001"))
+    assert "new_cases_per_million" not in plan_text(panel)
+
+
 def test_label_checks_do_not_parse_the_counts_a_second_time(spark, data_dir):
     text = plan_text(jobs.check_accepted_values(spark, f"{data_dir}/sf0.001"))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
