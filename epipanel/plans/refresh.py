@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epipanel.operators.panel import day_bit, day_block
 from epipanel.operators.quality import country_load_rules, load_profile
-from epipanel.plans import marts as M
 from epipanel.plans.ingest import build_country_summary, country_feed_rows, country_summary_rows, ingest_country_feed, stage_table
 from epipanel.plans.staging import stg_country_daily
-from epipanel.plans.warehouse import daily_marts, daily_panel, publish_country_marts
+from epipanel.plans.warehouse import daily_marts, daily_panel, publish_country_events, publish_country_marts
 from epipanel.sources.schemas import COUNTRY_TABLE, SUMMARY_TABLE
 from epipanel.sources.store import TableStore
 
@@ -28,18 +28,25 @@ def build_country_tables(feed: DataFrame, store: TableStore) -> None:
         ingest_country_feed(feed, store)
         build_country_summary(store)
         store.publish("int_country_daily", daily_panel(stg_country_daily(store.read(COUNTRY_TABLE))))
-        weighted = store.read("int_country_daily")
-        for name, rows in daily_marts(weighted).items():
+        for name, rows in daily_marts(store.read("int_country_daily")).items():
             store.publish(name, rows)
-        store.publish("int_country_events", M.country_events(weighted))
+        publish_country_events(store)
         publish_country_marts(store)
 
 
 def last_days(rows: DataFrame, key: str, date: str, days: int) -> DataFrame:
-    """Rows of each key's last ``days`` different dates."""
-    latest_first = Window.partitionBy(key).orderBy(F.desc(date))
-    recent = rows.select(key, date).distinct().withColumn("_n", F.row_number().over(latest_first)).filter(F.col("_n") <= days)
-    since = recent.groupBy(key).agg(F.min(date).alias("_since"))
+    """Rows of each key's last ``days`` different dates.
+
+    Dates are found as bits of one number per 64 days, of which only the last ones of a key are taken apart again.
+    """
+    blocks = rows.groupBy(key, day_block(date).alias("_block")).agg(F.bit_or(day_bit(date)).alias("_days"))
+    latest_first = Window.partitionBy(key).orderBy(F.desc("_block"))
+    later = F.sum(F.bit_count("_days")).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    recent = blocks.withColumn("_later", F.coalesce(later, F.lit(0))).filter(F.col("_later") < days)
+    dates = recent.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).filter(F.getbit("_days", "_bit") == 1).select(
+        key, F.date_from_unix_date((F.col("_block") * 64 + F.col("_bit")).cast("int")).alias("_since"))
+    nth = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_since")))
+    since = dates.withColumn("_n", nth).filter(F.col("_n") <= days).groupBy(key).agg(F.min("_since").alias("_since"))
     return rows.join(since, key).filter(F.col(date) >= F.col("_since")).drop("_since")
 
 
@@ -53,7 +60,8 @@ def refresh_country_tables(feed: DataFrame, store: TableStore) -> DataFrame:
     latest = stored.agg(F.max("date")).first()[0]
     rows = country_feed_rows(feed)
     if latest is not None:
-        rows = rows.filter((F.col("date") > F.lit(latest)) | F.col("date").isNull())
+        # The date once only: its parser runs anew wherever the filter names it.
+        rows = rows.filter(F.coalesce(F.col("date") > F.lit(latest), F.lit(True)))
     load = stage_table(store, COUNTRY_TABLE, rows, country_load_rules(), "location")
     new = store.spark.read.parquet(load.location)
     added = new.groupBy(F.col("location").alias("country_name")).agg(F.count(F.lit(1)).alias("new_rows"))
@@ -72,9 +80,7 @@ def refresh_country_tables(feed: DataFrame, store: TableStore) -> DataFrame:
         for name, part in daily_marts(new_panel).items():
             store.append(name, part)
 
-        histories = store.read("int_country_daily").join(changed, "country_name", "left_semi")
-        unchanged = store.read("int_country_events").join(changed, "country_name", "left_anti")
-        store.publish("int_country_events", unchanged.unionByName(M.country_events(histories)))
+        publish_country_events(store, changed)
         of_changed = changed.withColumnRenamed("country_name", "location")
         summaries = country_summary_rows(store.read(COUNTRY_TABLE).join(of_changed, "location", "left_semi"))
         store.publish(SUMMARY_TABLE, store.read(SUMMARY_TABLE).join(of_changed, "location", "left_anti").unionByName(summaries))

@@ -7,6 +7,8 @@ daily panel:
 
 * ``int_country_daily`` -- the country panel with all trailing means, as
   weighted variants (one window pass for cases, deaths and per-million cases);
+* ``int_country_turns`` -- each country's onset, vaccination crossing and highest mean,
+  which the events are computed from without exchanging the panel again;
 * ``int_country_events`` -- one row per country with onset, peak, day 13 and
   vaccination crossing, from which four marts are selected;
 * ``int_state_daily`` -- the state panel with its daily differences.
@@ -193,6 +195,23 @@ def daily_marts(weighted: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def publish_country_events(marts: TableStore, changed: DataFrame | None = None) -> None:
+    """Publish every country's turning points and events from the stored panel; only those of ``changed``, if given, anew."""
+    panel = marts.read("int_country_daily")
+    if not marts.exists("int_country_turns"):
+        changed = None
+    if changed is not None:
+        panel = panel.join(changed, "country_name", "left_semi")
+
+    def publish(name: str, rows: DataFrame) -> None:
+        if changed is not None:
+            rows = marts.read(name).join(changed, "country_name", "left_anti").unionByName(rows)
+        marts.publish(name, rows)
+
+    publish("int_country_turns", M.country_turns(panel))
+    publish("int_country_events", M.events_from_turns(panel, marts.read("int_country_turns")))
+
+
 def publish_country_marts(marts: TableStore) -> None:
     """Publish every mart that has a row per country or compares countries, from the stored country events."""
     events = marts.read("int_country_events")
@@ -234,7 +253,7 @@ def build_warehouse(raw: TableStore, marts: TableStore) -> tuple[DataFrame, Data
     weighted = marts.read("int_country_daily")
     for name, rows in daily_marts(weighted).items():
         marts.publish(name, rows)
-    marts.publish("int_country_events", M.country_events(weighted))
+    publish_country_events(marts)
     publish_country_marts(marts)
 
     marts.publish("dim_date", M.dim_date(spark))

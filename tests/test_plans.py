@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from compare import assert_rows_equal
 from epipanel.plans import jobs
+from epipanel.sources.store import TableStore
 
 PANEL_QUERIES = ["country_daily_enriched", "map_spread", "wave_peaks", "pandemic_scorecard", "state_daily_enriched",
                  "percent_rank_score", "vulnerability_index", "dim_country"]
@@ -40,6 +42,19 @@ def test_country_events_add_no_shuffle_after_the_window(spark, data_dir):
     assert text.count("Exchange hashpartitioning") == 2, f"{text.count('Exchange hashpartitioning')} exchanges"
 
 
+def test_events_of_a_stored_panel_are_summed_up_where_it_is_read(spark, data_dir, scratch):
+    from epipanel.plans import marts as M
+    from epipanel.plans import warehouse as W
+
+    store = TableStore(spark, scratch)
+    store.publish("int_country_daily", W.daily_panel(jobs._stg(spark, f"{data_dir}/sf0.001")))
+    W.publish_country_events(store)
+    panel, events = store.read("int_country_daily"), store.read("int_country_events")
+    text = plan_text(M.events_from_turns(panel, store.read("int_country_turns")))
+    assert "Window" not in text and "SortMergeJoin" not in text and "SortAggregate" not in text.split("Exchange", 2)[-1]
+    assert_rows_equal(events.collect(), M.country_events(panel).select(events.columns).collect(), context="events")
+
+
 def test_enriched_panel_leaves_out_columns_that_it_does_not_return(spark, data_dir):
     from epipanel.plans import marts as M
 
